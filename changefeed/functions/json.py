@@ -20,16 +20,27 @@ def _wrapped(value: Column) -> Column:
     return F.concat(F.lit("["), value, F.lit("]"))
 
 
+def parse_wrapped(value: Column, fields: str) -> Column:
+    """Parse ``[value]`` as an array of ``struct<fields>``: the raw material of :func:`single_object`.
+
+    ``fields`` is a field list in ``name:type`` form such as ``"database:string"``.
+    """
+    return F.from_json(_wrapped(value), f"array<struct<{fields}>>", STRICT_OPTIONS)
+
+
+def single_object(wrapped: Column) -> Column:
+    """The object of a :func:`parse_wrapped` result; null unless the text was exactly one JSON object."""
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+
+
 def parse_object(value: Column, fields: str) -> Column:
     """Parse ``value`` as exactly one JSON object into ``struct<fields>``.
 
-    ``fields`` is a DDL field list such as ``"database string, type string"``.
     The result is null unless the text, white space around it aside, is one
     JSON object; fields missing from the object or holding JSON null are null,
     and a string field given a number or nested value holds its JSON text.
     """
-    parsed = F.from_json(_wrapped(value), f"array<struct<{fields}>>", STRICT_OPTIONS)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return single_object(parse_wrapped(value, fields))
 
 
 def is_json_array(value: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.json import parse_object
+from changefeed.functions.json import parse_wrapped, single_object
 from changefeed.settings import PHONE_LENGTH
 
 # Envelope fields the order path reads; row images keep only the order columns.
@@ -34,8 +34,9 @@ def decode(df: DataFrame, fields: str, value_col: str = "value", name: str = "en
     ``fields`` is a field list in ``name:type`` form.  The struct is null when
     the text is not exactly one JSON object (white space around it allowed).
     """
-    parsed = parse_object(F.col(value_col), fields)
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+    parsed = parse_wrapped(F.col(value_col), fields)
+    generated = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    return generated.withColumn(name, single_object(F.col("_parsed"))).drop("_parsed")
 
 
 def images_or_null(images: Column) -> Column:
