@@ -28,17 +28,15 @@ from changefeed.settings import (
 from changefeed.sources.tables import distinct_records
 
 
-def countable_messages(
+def keyed_messages(
     records: DataFrame, *, key_prefix: str = KEY_PREFIX, utc_offset: str = BUSINESS_UTC_OFFSET
 ) -> DataFrame:
-    """One row per countable broker record.
+    """Countable broker records with ``database, databasename, date``; copies are kept.
 
-    Columns ``topic, kafka_partition, kafka_offset, broker_ts, database,
-    databasename, date``; redelivered copies are dropped after the rows are
-    narrowed to these columns.
+    Streams use this form behind their own watermarked de-duplication.
     """
     decoded = decode(records, COUNT_FIELDS)
-    keyed = decoded.where(F.col("env.database").isNotNull()).select(
+    return decoded.where(F.col("env.database").isNotNull()).select(
         "topic",
         "kafka_partition",
         "kafka_offset",
@@ -47,7 +45,18 @@ def countable_messages(
         F.concat(F.lit(key_prefix), F.col("env.database")).alias("databasename"),
         business_date(F.col("broker_ts"), utc_offset).alias("date"),
     )
-    return distinct_records(keyed)
+
+
+def countable_messages(
+    records: DataFrame, *, key_prefix: str = KEY_PREFIX, utc_offset: str = BUSINESS_UTC_OFFSET
+) -> DataFrame:
+    """One row per countable broker record.
+
+    Columns ``topic, kafka_partition, kafka_offset, broker_ts, database,
+    databasename, date``; redelivered copies are dropped after the rows are
+    narrowed to these columns.
+    """
+    return distinct_records(keyed_messages(records, key_prefix=key_prefix, utc_offset=utc_offset))
 
 
 def window_counts(countable: DataFrame, window_seconds: int = COUNT_WINDOW_SECONDS) -> DataFrame:

@@ -18,26 +18,22 @@ from changefeed.settings import BUSINESS_UTC_OFFSET, COUNT_WINDOW_SECONDS, PHONE
 from changefeed.sources.tables import distinct_records
 
 
-def complete_orders(
-    records: DataFrame,
+def kept_orders(
+    classified: DataFrame,
     *,
     window_seconds: int = COUNT_WINDOW_SECONDS,
     utc_offset: str = BUSINESS_UTC_OFFSET,
-    phone_length: int = PHONE_LENGTH,
     prefix_length: int = PREFIX_LENGTH,
-    keep_record_key: bool = False,
 ) -> DataFrame:
-    """Kept order changes as ``orderID, userID, policyID, tmobile, create_time``.
+    """Kept records of :func:`classify_order_records` projected to the order columns.
 
-    ``records`` are broker records of the order topic (topic, kafka_partition,
-    kafka_offset, broker_ts, value), redelivered copies allowed.  Only the
+    Columns ``topic, kafka_partition, kafka_offset, broker_ts, orderID, userID,
+    policyID, tmobile, create_time``, without redelivered copies.  Only the
     first row image is read; ``tmobile`` holds the phone's first
     ``prefix_length`` characters and ``create_time`` the end of the record's
     ``window_seconds`` window of broker time at ``utc_offset``: the moment the
-    order is released to the dashboard.  With ``keep_record_key`` the record
-    key and broker_ts are kept for callers that order or batch the rows.
+    order is released to the dashboard.
     """
-    classified = classify_order_records(records, phone_length)
     image = F.get(F.col("env.data"), 0)
     kept = classified.where(F.col("kept")).select(
         "topic",
@@ -50,7 +46,29 @@ def complete_orders(
         F.substring(image.tmobile, 1, prefix_length).alias("tmobile"),
         window_end_text(F.col("broker_ts"), window_seconds, utc_offset).alias("create_time"),
     )
-    kept = distinct_records(kept)
+    return distinct_records(kept)
+
+
+def complete_orders(
+    records: DataFrame,
+    *,
+    window_seconds: int = COUNT_WINDOW_SECONDS,
+    utc_offset: str = BUSINESS_UTC_OFFSET,
+    phone_length: int = PHONE_LENGTH,
+    prefix_length: int = PREFIX_LENGTH,
+    keep_record_key: bool = False,
+) -> DataFrame:
+    """Kept order changes as ``orderID, userID, policyID, tmobile, create_time``.
+
+    ``records`` are broker records of the order topic (topic, kafka_partition,
+    kafka_offset, broker_ts, value), redelivered copies allowed.  With
+    ``keep_record_key`` the record key and broker_ts are kept for callers
+    that order or batch the rows.  See :func:`kept_orders`.
+    """
+    classified = classify_order_records(records, phone_length)
+    kept = kept_orders(
+        classified, window_seconds=window_seconds, utc_offset=utc_offset, prefix_length=prefix_length
+    )
     if keep_record_key:
         return kept
     return kept.select("orderID", "userID", "policyID", "tmobile", "create_time")
