@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 # Schema of the raw broker records, for stream readers that cannot infer one.
 BINLOG_SCHEMA = (
@@ -52,6 +53,20 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
     Copies are identical in every column, so keeping any one of them is exact.
     Call it after narrowing rows to the few columns a job needs, which keeps
-    the shuffle on the record key small.
+    the shuffle on the record key small.  Narrowed rows of copies are still
+    identical, so a hash-based ``distinct`` does the work; rows holding maps,
+    which Spark cannot group by, keep one row per record key instead.
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    if any(_has_map(f.dataType) for f in df.schema.fields):
+        return df.dropDuplicates(list(RECORD_KEY))
+    return df.distinct()
+
+
+def _has_map(t: DataType) -> bool:
+    if isinstance(t, MapType):
+        return True
+    if isinstance(t, ArrayType):
+        return _has_map(t.elementType)
+    if isinstance(t, StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    return False
