@@ -15,8 +15,5 @@ Layout:
 * ``plans``      batch jobs over a folder of tables, one per published result
 * ``streaming``  the live jobs: order locations and change counters
 * ``sinks``      idempotent table writers and message feeds
+* ``settings``   the default topics, keys, offsets and tags every job takes as arguments
 """
-
-from changefeed.settings import Settings
-
-__all__ = ["Settings"]

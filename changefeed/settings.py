@@ -6,8 +6,6 @@ dashboard uses when nothing else is configured.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 # Topic carrying the order database's change messages.
 ORDER_TOPIC = "cdc.ins_order"
 # Topics whose messages the change counter reads: user, order, ware and cms.
@@ -37,27 +35,8 @@ DIVISION = 1
 # Consumer groups of the two live jobs.
 ORDER_GROUP = "order-location"
 COUNT_GROUP = "change-count"
-# First business day of the change log the counters start from.
+# Business day a cold start assumes when none is given.
 FIRST_DAY = "2026-06-01"
 # Largest dimension, in rows, that is shipped to every task instead of shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
 
-
-@dataclass(frozen=True)
-class Settings:
-    """One bundle of the job defaults, for callers that pass settings around."""
-
-    order_topic: str = ORDER_TOPIC
-    count_topics: tuple[str, ...] = COUNT_TOPICS
-    key_prefix: str = KEY_PREFIX
-    shown_keys: tuple[str, ...] = SHOWN_KEYS
-    utc_offset: str = BUSINESS_UTC_OFFSET
-    phone_length: int = PHONE_LENGTH
-    prefix_length: int = PREFIX_LENGTH
-    count_window_seconds: int = COUNT_WINDOW_SECONDS
-    batch_window_seconds: int = BATCH_WINDOW_SECONDS
-    order_project: str = ORDER_PROJECT
-    count_project: str = COUNT_PROJECT
-    source_tag: str = SOURCE_TAG
-    hash_key: str = LIVE_HASH_KEY
-    division: int = DIVISION
