@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changefeed.llm.language_id import held_out, identify_languages, learn_languages
 from changefeed.llm.near_duplicates import near_duplicates
 
 
@@ -14,3 +16,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the labelled three quarters that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    model = learn_languages(docs.filter(~held_out("doc_id", 4, 2)))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "runs")

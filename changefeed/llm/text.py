@@ -15,8 +15,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 #: Everything in ASCII but letters and digits, for text whose punctuation doesn't matter.
 _PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 1 << 20
@@ -81,7 +81,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def hash_words(data: np.ndarray, bounds: np.ndarray, punctuation: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word with A-Z in lower case, and the bounds of each text's words."""
     starts, ends, words = find_words(data, bounds, punctuation)
-    return hash_spans(_LOWER[data], starts, ends), words
+    return hash_spans(LOWER[data], starts, ends), words
 
 
 def runs(words: np.ndarray, size: int) -> np.ndarray:
