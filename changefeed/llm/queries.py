@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.llm.decontamination import benchmark_items_in
 from changefeed.llm.language_id import held_out, identify_languages, learn_languages
+from changefeed.llm.licenses import license_notices
 from changefeed.llm.near_duplicates import near_duplicates
 
 
@@ -24,3 +26,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(docs.filter(~held_out("doc_id", 4, 2)))
     found = identify_languages(docs, model)
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "runs")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return benchmark_items_in(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents."""
+    return license_notices(_table(spark, folder, "documents"))
