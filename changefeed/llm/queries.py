@@ -9,6 +9,7 @@ from changefeed.llm.decontamination import benchmark_items_in
 from changefeed.llm.language_id import held_out, identify_languages, learn_languages
 from changefeed.llm.licenses import license_notices
 from changefeed.llm.near_duplicates import near_duplicates
+from changefeed.llm.repeated_passages import repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def passages_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand more than once in the documents."""
+    return repeated_passages(_table(spark, folder, "documents"))
