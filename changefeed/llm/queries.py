@@ -9,6 +9,7 @@ from changefeed.llm.decontamination import benchmark_items_in
 from changefeed.llm.language_id import held_out, identify_languages, learn_languages
 from changefeed.llm.licenses import license_notices
 from changefeed.llm.near_duplicates import near_duplicates
+from changefeed.llm.pieces import Vocabulary, encode_pieces
 from changefeed.llm.repeated_passages import repeated_passages
 
 
@@ -42,3 +43,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand more than once in the documents."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The best segmentations of each document into pieces of a public vocabulary."""
+    return encode_pieces(_table(spark, folder, "documents"), Vocabulary.load())
