@@ -10,7 +10,20 @@ from changefeed.llm.language_id import held_out, identify_languages, learn_langu
 from changefeed.llm.licenses import license_notices
 from changefeed.llm.near_duplicates import near_duplicates
 from changefeed.llm.pieces import Vocabulary, encode_pieces
+from changefeed.llm.quality import text_quality
 from changefeed.llm.repeated_passages import repeated_passages
+from changefeed.llm.sharding import balanced_shards
+from changefeed.llm.url_filter import Rule, host_of, judge_urls
+
+URL_RULES = [
+    Rule("allow", "com/"),
+    Rule("block", "example.com/en/"),
+    Rule("allow", "www.example.com/en/"),
+    Rule("block", "net/es/"),
+    Rule("block", "net/fr/"),
+]
+#: Words in the names of hosts that serve advertising.
+SPAM_HOSTS = "spam|casino|pills|bets"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +61,24 @@ def passages_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The best segmentations of each document into pieces of a public vocabulary."""
     return encode_pieces(_table(spark, folder, "documents"), Vocabulary.load())
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document's text, and whether it is worth keeping."""
+    measures = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return text_quality(_table(spark, folder, "documents")).select(*measures, "base_failed", "kept", "quality")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in 16 contiguous shards of nearly equal bytes."""
+    placed = balanced_shards(_table(spark, folder, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url may be used: by rule, else unless its host's name tells of advertising."""
+    pages = _table(spark, folder, "pages")
+    blocked = pages.select(host_of(F.col("url")).alias("host")).filter(F.col("host").rlike(SPAM_HOSTS))
+    return judge_urls(pages, URL_RULES, blocked)
