@@ -47,12 +47,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(row, len(sizes)),
-                    batch.column("text_key").slice(row, len(sizes)),
+                    batch.column("key").slice(row, len(sizes)),
                     pa.array(sizes),
                     pa.array(tx.signed(_nodes(hashes, ends)), mask=sizes == 0),
                     tx.lists(tx.signed(tuples.ravel()), np.arange(len(sizes) + 1) * 2 * TUPLES),
                 ],
-                ["id", "text_key", "n_shingles", "node", "tuples"],
+                ["id", "key", "n_shingles", "node", "tuples"],
             )
 
 
@@ -89,6 +89,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Column) -> DataFrame:
     )
 
 
+def _grouped(scratch: Scratch, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """Columns id, key, n_shingles and root for each input row; linked rows have one root.
+
+    `key` stands for both id and text, so that rows are told apart where ids repeat or are null.
+    """
+    similar = F.expr(f"100L * common >= {percent}L * (n_a + n_b - common)")
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
+    id_type = source.schema["id"].dataType.simpleString()
+    signed = scratch.save(source.mapInArrow(_signatures, f"id {id_type}, key bigint, n_shingles bigint, node bigint, tuples array<bigint>"))
+    nodes = signed.filter("node is not null").groupBy("node", "n_shingles").agg(F.first("tuples").alias("tuples"))
+    members = scratch.save(_table_keys(scratch, nodes).withColumn("turn", F.abs(F.xxhash64("node") % 1_000_003) / 1_000_003))
+    components = connected_components(scratch, _links(scratch, source, signed, members, similar, percent))
+    rows = signed.select("id", "key", "n_shingles", "node").join(components, "node", "left")
+    return rows.withColumn("root", F.coalesce("root", "node")).drop("node")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """Group documents linked by a share of common five-word shingles of at least `percent`.
 
@@ -99,19 +115,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a key's members are connected or each pair has been compared. No group is capped.
 
     Null and wordless texts have no shingles and link with nothing. Rows that repeat an id share its
-    component. A row without an id has a null `component_id` unless it links to one with an id, and
-    `kept` then is true only in the first case. An empty table gives an empty result.
+    component where their texts link. A row without an id takes the id of its component, or null if no
+    row there has one. An empty table gives an empty result.
     """
-    similar = F.expr(f"100L * common >= {percent}L * (n_a + n_b - common)")
     with Scratch(docs.sparkSession) as scratch:
-        source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
-        id_type = source.schema["id"].dataType.simpleString()
-        signed = scratch.save(source.mapInArrow(_signatures, f"id {id_type}, text_key bigint, n_shingles bigint, node bigint, tuples array<bigint>"))
-        nodes = signed.filter("node is not null").groupBy("node", "n_shingles").agg(F.first("tuples").alias("tuples"))
-        members = scratch.save(_table_keys(scratch, nodes).withColumn("turn", F.abs(F.xxhash64("node") % 1_000_003) / 1_000_003))
-        links = _links(scratch, source, signed, members, similar, percent)
-        components = connected_components(scratch, links)
-        rows = signed.select("id", "n_shingles", "node").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rows = _grouped(scratch, docs, id_col, text_col, percent)
         smallest = rows.filter("root is not null").groupBy("root").agg(F.min("id").alias("smallest"))
         component = F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("smallest"))
         return scratch.keep(
@@ -121,14 +129,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """One document of each group, with all columns: that with the smallest id, where there is one.
+
+    Rows that repeat both id and text count as one document. Texts without words all stay.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        groups = _grouped(scratch, docs, id_col, text_col, percent).groupBy(F.col("root").isNull(), F.coalesce("root", "key"))
+        best = groups.agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key")).alias("best"))
+        kept = scratch.keep(best.select(F.col("best.key").alias("__key")).distinct())
+    return docs.withColumn("__key", F.xxhash64(id_col, text_col)).join(kept, "__key").dropDuplicates(["__key"]).drop("__key")
+
+
 def _links(scratch: Scratch, source: DataFrame, signed: DataFrame, members: DataFrame, similar: Column, percent: int) -> DataFrame:
     """Confirmed links between nodes that connect all that any chain of such links connects."""
     crowded = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("key")
     members = scratch.save(members.join(crowded, "key"))
     wanted = members.select("node").distinct()
-    owners = signed.join(wanted, "node").groupBy("node").agg(F.min(F.struct("text_key", "id")).alias("owner"))
-    owned = (source["text_key"] == F.col("owner.text_key")) & source["id"].eqNullSafe(F.col("owner.id"))
-    sets = source.join(owners, owned).select("text").mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>")
+    owners = signed.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
+    sets = source.join(owners, "key").select("text").mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>")
     sets = scratch.save(sets.groupBy("node").agg(F.first("shingles").alias("shingles")))
     links, pivots = None, 4
     members = members.withColumn("root", F.col("node"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.decontamination import benchmark_items_in
 from changefeed.llm.language_id import held_out, identify_languages, learn_languages
+from changefeed.llm.language_model import score_texts
 from changefeed.llm.licenses import license_notices
 from changefeed.llm.near_duplicates import near_duplicates
 from changefeed.llm.pieces import Vocabulary, encode_pieces
@@ -82,3 +83,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     blocked = pages.select(host_of(F.col("url")).alias("host")).filter(F.col("host").rlike(SPAM_HOSTS))
     return judge_urls(pages, URL_RULES, blocked)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of those that aren't held out."""
+    scores = score_texts(_table(spark, folder, "documents"), ~held_out("doc_id", 7, 2))
+    return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
