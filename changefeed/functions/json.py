@@ -1,11 +1,10 @@
 """Strict JSON tests and decoding as Spark column expressions.
 
 Spark's JSON reader stops after the first value and ignores whatever follows,
-so ``{"a":1} junk`` would parse.  Wrapping the text in brackets and reading it
-as an array of one element closes that gap in the same single parse: trailing
-text, a second value, truncation or a leading byte-order mark make the array
-unreadable, and a bare array, scalar or ``null`` fails the one-object test.
-Single-quoted strings are refused so only standard JSON passes.
+so ``{"a":1} junk`` would parse.  Here the text is the first element of an array
+whose second one is a mark made from the text.  Trailing text, a second value,
+truncation or a leading byte-order mark either make the array unreadable or
+close it before the mark.  Only standard JSON passes: no single quotes, no NaN.
 """
 
 from __future__ import annotations
@@ -13,24 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false"}
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A number with a fraction or an exponent, which the reader would write anew.
+_REWRITTEN = r"[:\[,]\s*-?[0-9]+[.eE]"
+# The next bare number after anything else; strings are passed over whole.
+_NEXT_NUMBER = (
+    r"\G((?:[^\"\-0-9]++|\"(?:[^\"\\]++|\\.)*+\")*+)"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![0-9.eE+\-]|\s*:)"
+)
 
-def _wrapped(value: Column) -> Column:
-    return F.concat(F.lit("["), value, F.lit("]"))
 
+def _mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
 
-def parse_wrapped(value: Column, fields: str) -> Column:
-    """Parse ``[value]`` as an array of ``struct<fields>``: the raw material of :func:`single_object`.
+
+def _marked(value: Column, opening: str, closing: str) -> Column:
+    """``[value, mark]``, with numbers quoted where the reader would not keep them as written."""
+    text = F.when(value.rlike(_REWRITTEN), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')).otherwise(value)
+    return F.concat(F.lit("["), text, F.lit(f",{opening}"), _mark(value), F.lit(f"{closing}]"))
+
+
+def parse_marked(value: Column, fields: str) -> Column:
+    """Parse ``value`` and its mark as an array of structs: the raw material of :func:`single_object`.
 
     ``fields`` is a field list in ``name:type`` form such as ``"database:string"``.
     """
-    return F.from_json(_wrapped(value), f"array<struct<{fields}>>", STRICT_OPTIONS)
+    return F.from_json(_marked(value, '{"_end":"', '"}'), f"array<struct<{fields},_end:string>>", STRICT_OPTIONS)
 
 
-def single_object(wrapped: Column) -> Column:
-    """The object of a :func:`parse_wrapped` result; null unless the text was exactly one JSON object."""
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+def single_object(parsed: Column, value: Column) -> Column:
+    """The object of a :func:`parse_marked` result; null unless ``value`` was exactly one JSON object."""
+    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"] == _mark(value))
+    return F.when(whole, F.get(parsed, 0).dropFields("_end"))
 
 
 def parse_object(value: Column, fields: str) -> Column:
@@ -40,13 +54,14 @@ def parse_object(value: Column, fields: str) -> Column:
     JSON object; fields missing from the object or holding JSON null are null,
     and a string field given a number or nested value holds its JSON text.
     """
-    return single_object(parse_wrapped(value, fields))
+    return single_object(parse_marked(value, fields), value)
 
 
 def is_json_array(value: Column) -> Column:
     """True when ``value``, white space around it aside, is exactly one JSON array."""
-    parsed = F.from_json(_wrapped(value), "array<array<string>>", STRICT_OPTIONS)
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, 0).isNotNull(), F.lit(False))
+    parsed = F.from_json(_marked(value, '["', '"]'), "array<array<string>>", STRICT_OPTIONS)
+    whole = (F.size(parsed) == 2) & (F.get(F.get(parsed, 1), 0) == _mark(value))
+    return F.coalesce(whole & F.get(parsed, 0).isNotNull(), F.lit(False))
 
 
 def top_level_keys(value: Column) -> Column:
@@ -60,8 +75,9 @@ def top_level_values(value: Column) -> Column:
     Null when ``value`` is no single object.  A VARIANT remembers whether a
     value was a string, a number or a boolean, so ``"1"`` and ``1`` differ.
     """
-    parsed = F.from_json(_wrapped(value), "array<map<string,variant>>", STRICT_OPTIONS)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    parsed = F.from_json(_marked(value, '{"_end":"', '"}'), "array<map<string,variant>>", STRICT_OPTIONS)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"].cast("string") == _mark(value))
+    return F.when(whole, F.get(parsed, 0))
 
 
 def is_json_string(v: Column) -> Column:

@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.json import parse_wrapped, single_object
+from changefeed.functions.json import parse_marked, single_object
 from changefeed.settings import PHONE_LENGTH
 
 # Envelope fields the order path reads; row images keep only the order columns.
-ORDER_FIELDS = (
-    "type:string,"
-    "data:array<struct<order_id:string,user_id:string,policy_id:string,tmobile:string>>"
-)
+ORDER_IMAGES = "array<struct<order_id:string,user_id:string,policy_id:string,tmobile:string>>"
+ORDER_FIELDS = f"type:string,data:{ORDER_IMAGES}"
 # Envelope fields the change counter reads.
 COUNT_FIELDS = "database:string"
 # The whole envelope, row images as maps from column name to text.
@@ -34,9 +32,9 @@ def decode(df: DataFrame, fields: str, value_col: str = "value", name: str = "en
     ``fields`` is a field list in ``name:type`` form.  The struct is null when
     the text is not exactly one JSON object (white space around it allowed).
     """
-    parsed = parse_wrapped(F.col(value_col), fields)
+    parsed = parse_marked(F.col(value_col), fields)
     generated = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
-    return generated.withColumn(name, single_object(F.col("_parsed"))).drop("_parsed")
+    return generated.withColumn(name, single_object(F.col("_parsed"), F.col(value_col))).drop("_parsed")
 
 
 def images_or_null(images: Column) -> Column:
@@ -72,9 +70,16 @@ def order_reject_reason(env: Column, phone_length: int = PHONE_LENGTH) -> Column
     )
 
 
+def _with_first_image(env: Column, value: Column) -> Column:
+    """Read the first row image by itself where a later element of ``data`` is no object."""
+    images = F.from_json(F.concat(F.lit("["), F.get_json_object(value, "$.data[0]"), F.lit("]")), ORDER_IMAGES)
+    mixed = env.isNotNull() & env.data.isNull() & value.rlike(r'"data"\s*:\s*\[\s*\{')
+    return F.when(mixed, env.withField("data", images)).otherwise(env)
+
+
 def classify_order_records(records: DataFrame, phone_length: int = PHONE_LENGTH) -> DataFrame:
     """Add ``env`` (decoded with ``ORDER_FIELDS``), ``reason`` and ``kept`` to broker records."""
-    decoded = decode(records, ORDER_FIELDS)
+    decoded = decode(records, ORDER_FIELDS).withColumn("env", _with_first_image(F.col("env"), F.col("value")))
     reason = order_reject_reason(F.col("env"), phone_length)
     return decoded.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 
