@@ -137,32 +137,29 @@ def daily_totals(
     Every counted key gets its total; each shown key absent on an active day
     gets a zero row, so the dashboard's keys always have a day's row.
     """
-    counts = day_counts(countable)
-    zeros = counts.select(
-        "date",
-        F.explode(F.array(*[F.lit(k) for k in shown_keys])).alias("databasename"),
-        F.lit(0).cast("bigint").alias("count"),
-    )
+    own = F.struct("databasename", "count")
+    zeros = [F.struct(F.lit(k).alias("databasename"), F.lit(0).cast("bigint").alias("count")) for k in shown_keys]
     return (
-        counts.unionByName(zeros)
+        day_counts(countable)
+        .select("date", F.inline(F.array(own, *zeros)))
         .groupBy("date", "databasename")
         .agg(F.sum("count").cast("bigint").alias("count"))
         .select(F.lit(division).cast("int").alias("division"), "databasename", "count", "date")
     )
 
 
-def closed_dates(countable: DataFrame) -> DataFrame:
-    """Business days with a counted message that some later counted message has closed.
+def before_last_day(totals: DataFrame) -> DataFrame:
+    """Rows of daily totals whose ``date`` some later counted day has closed.
 
-    Idle days have no message and are never closed.  The latest day comes
-    from a global aggregate of exactly one row, which is safe to broadcast.
+    Idle days have no message and are never closed.  The window holds one row per day and key.
     """
-    dates = countable.select("date").distinct()
-    last = dates.agg(F.max("date").alias("last_date"))
-    return (
-        dates.join(F.broadcast(last), F.col("date") < F.col("last_date"), "inner")
-        .select(F.col("date").alias("closed_date"))
-    )
+    last = F.max("date").over(Window.partitionBy())
+    return totals.withColumn("last_date", last).where(F.col("date") < F.col("last_date")).drop("last_date")
+
+
+def closed_dates(countable: DataFrame) -> DataFrame:
+    """Business days with a counted message that some later counted message has closed."""
+    return before_last_day(countable.select("date").distinct()).select(F.col("date").alias("closed_date"))
 
 
 def merge_counts(*parts: DataFrame) -> DataFrame:

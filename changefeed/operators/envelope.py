@@ -15,8 +15,10 @@ from changefeed.functions.json import parse_marked, single_object
 from changefeed.settings import PHONE_LENGTH
 
 # Envelope fields the order path reads; row images keep only the order columns.
-ORDER_IMAGES = "array<struct<order_id:string,user_id:string,policy_id:string,tmobile:string>>"
-ORDER_FIELDS = f"type:string,data:{ORDER_IMAGES}"
+ORDER_FIELDS = (
+    "type:string,"
+    "data:array<struct<order_id:string,user_id:string,policy_id:string,tmobile:string>>"
+)
 # Envelope fields the change counter reads.
 COUNT_FIELDS = "database:string"
 # The whole envelope, row images as maps from column name to text.
@@ -72,14 +74,18 @@ def order_reject_reason(env: Column, phone_length: int = PHONE_LENGTH) -> Column
 
 def _with_first_image(env: Column, value: Column) -> Column:
     """Read the first row image by itself where a later element of ``data`` is no object."""
-    images = F.from_json(F.concat(F.lit("["), F.get_json_object(value, "$.data[0]"), F.lit("]")), ORDER_IMAGES)
+    fields = ("order_id", "user_id", "policy_id", "tmobile")
+    image = F.struct(*(F.get_json_object(value, f"$.data[0].{name}").alias(name) for name in fields))
     mixed = env.isNotNull() & env.data.isNull() & value.rlike(r'"data"\s*:\s*\[\s*\{')
-    return F.when(mixed, env.withField("data", images)).otherwise(env)
+    return F.when(mixed, env.withField("data", F.array(image))).otherwise(env)
 
 
 def classify_order_records(records: DataFrame, phone_length: int = PHONE_LENGTH) -> DataFrame:
     """Add ``env`` (decoded with ``ORDER_FIELDS``), ``reason`` and ``kept`` to broker records."""
-    decoded = decode(records, ORDER_FIELDS).withColumn("env", _with_first_image(F.col("env"), F.col("value")))
+    decoded = decode(records, ORDER_FIELDS)
+    others = [c for c in decoded.columns if c != "env"]
+    whole = F.struct(_with_first_image(F.col("env"), F.col("value")).alias("env"))
+    decoded = decoded.select(*others, F.inline(F.array(whole)))
     reason = order_reject_reason(F.col("env"), phone_length)
     return decoded.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 

@@ -115,17 +115,14 @@ def complete_order_images(
     )
 
 
-def locate(orders: DataFrame, regions: DataFrame, broadcast_regions: bool) -> DataFrame:
+def locate(orders: DataFrame, regions: DataFrame) -> DataFrame:
     """Inner join of orders with the prefix dimension on ``tmobile = phone``.
 
     A prefix without a region row drops the order; a prefix on several rows
-    gives one row each.  ``broadcast_regions`` ships the dimension to every
-    task (callers decide it with :func:`changefeed.sources.dimension.fits_broadcast`);
-    otherwise both sides shuffle on the prefix and adaptive execution splits
-    hot prefixes.
+    gives one row each.  Spark broadcasts the dimension below its size threshold
+    and otherwise shuffles both sides, splitting hot prefixes.
     """
-    dim = F.broadcast(regions) if broadcast_regions else regions
-    return orders.join(dim, orders["tmobile"] == dim["phone"], "inner").drop("phone")
+    return orders.join(regions, orders["tmobile"] == regions["phone"], "inner").drop("phone")
 
 
 def located_rows(located: DataFrame) -> DataFrame:

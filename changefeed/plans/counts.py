@@ -147,8 +147,7 @@ def closed_day_archive(
     their count.
     """
     keyed = countable(spark, tables_dir, topics)
-    closed = ops.closed_dates(keyed).withColumnRenamed("closed_date", "date")
-    totals = ops.daily_totals(keyed.join(closed, "date", "left_semi"), shown_keys, division)
+    totals = ops.before_last_day(ops.daily_totals(keyed, shown_keys, division))
     history = read_table(spark, tables_dir, "daily_count_history")
     archived = history.where(F.col("division") == division).select("databasename", "date")
     return totals.join(archived, ["databasename", "date"], "left_anti").select(
@@ -165,7 +164,8 @@ def day_totals_after_restart(
     """Totals per (date, key) of the messages the counter had not consumed when it stopped."""
     positions = resume_positions(read_table(spark, tables_dir, "consumer_commits"), group_id, topics)
     records = read_binlog(spark, tables_dir, topics)
-    resumed = records.join(positions, ["topic", "kafka_partition"], "inner").where(
+    # One row for each topic partition, so broadcasting it keeps the log's text where it is.
+    resumed = records.join(F.broadcast(positions), ["topic", "kafka_partition"], "inner").where(
         F.col("kafka_offset") >= F.col("position")
     )
     keyed = ops.countable_messages(resumed.drop("position"))

@@ -10,22 +10,16 @@ from changefeed.operators.messages import batched_order_messages, order_messages
 from changefeed.operators.orders import complete_order_images, complete_orders, locate, located_rows
 from changefeed.settings import (
     BATCH_WINDOW_SECONDS,
-    BROADCAST_MAX_ROWS,
     ORDER_GROUP,
     ORDER_PROJECT,
     ORDER_TOPIC,
     SOURCE_TAG,
 )
 from changefeed.sources.commits import resume_positions
-from changefeed.sources.dimension import fits_broadcast, read_phone_regions
+from changefeed.sources.dimension import read_phone_regions
 from changefeed.sources.tables import distinct_records, read_binlog, read_table
 
 
-def _regions(spark: SparkSession, tables_dir: str, max_broadcast_rows: int):
-    regions = read_phone_regions(spark, tables_dir)
-    return regions, fits_broadcast(regions, max_broadcast_rows)
-
-
 def complete_order_changes(spark: SparkSession, tables_dir: str, topic: str = ORDER_TOPIC) -> DataFrame:
     """Kept order changes: ids, phone prefix and release time, before the region lookup."""
     return complete_orders(read_binlog(spark, tables_dir, [topic]))
@@ -35,7 +29,6 @@ def order_locations(
     spark: SparkSession,
     tables_dir: str,
     topic: str = ORDER_TOPIC,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     records: DataFrame | None = None,
 ) -> DataFrame:
     """Located orders ``order_id, policy_id, province, city, create_time``.
@@ -45,19 +38,18 @@ def order_locations(
     """
     if records is None:
         records = read_binlog(spark, tables_dir, [topic])
-    regions, small = _regions(spark, tables_dir, max_broadcast_rows)
-    return located_rows(locate(complete_orders(records), regions, small))
+    regions = read_phone_regions(spark, tables_dir)
+    return located_rows(locate(complete_orders(records), regions))
 
 
 def order_locations_all_images(
     spark: SparkSession,
     tables_dir: str,
     topic: str = ORDER_TOPIC,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Located orders from every row image of a multi-row change, with ``image_index``."""
-    regions, small = _regions(spark, tables_dir, max_broadcast_rows)
-    located = locate(complete_order_images(read_binlog(spark, tables_dir, [topic])), regions, small)
+    regions = read_phone_regions(spark, tables_dir)
+    located = locate(complete_order_images(read_binlog(spark, tables_dir, [topic])), regions)
     return located.select(
         F.col("orderID").alias("order_id"),
         F.col("policyID").alias("policy_id"),
@@ -86,12 +78,11 @@ def batched_order_feed(
     window_seconds: int = BATCH_WINDOW_SECONDS,
     project: str = ORDER_PROJECT,
     source: str = SOURCE_TAG,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Located orders grouped into windows of broker time, one message per window."""
-    regions, small = _regions(spark, tables_dir, max_broadcast_rows)
+    regions = read_phone_regions(spark, tables_dir)
     orders = complete_orders(read_binlog(spark, tables_dir, [topic]), keep_record_key=True)
-    located = locate(orders, regions, small).select(
+    located = locate(orders, regions).select(
         "broker_ts",
         "kafka_offset",
         F.col("orderID").alias("order_id"),
@@ -108,7 +99,6 @@ def order_locations_after_restart(
     tables_dir: str,
     topic: str = ORDER_TOPIC,
     group_id: str = ORDER_GROUP,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Located orders of the records a restart processes: those at or after the group's commits.
 
@@ -117,12 +107,11 @@ def order_locations_after_restart(
     """
     positions = resume_positions(read_table(spark, tables_dir, "consumer_commits"), group_id, [topic])
     records = read_binlog(spark, tables_dir, [topic])
-    resumed = records.join(positions, ["topic", "kafka_partition"], "inner").where(
+    # One row for each topic partition, so broadcasting it keeps the log's text where it is.
+    resumed = records.join(F.broadcast(positions), ["topic", "kafka_partition"], "inner").where(
         F.col("kafka_offset") >= F.col("position")
     )
-    return order_locations(
-        spark, tables_dir, topic, max_broadcast_rows, records=resumed.drop("position")
-    )
+    return order_locations(spark, tables_dir, topic, records=resumed.drop("position"))
 
 
 def change_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,4 @@ ORDER_GROUP = "order-location"
 COUNT_GROUP = "change-count"
 # Business day a cold start assumes when none is given.
 FIRST_DAY = "2026-06-01"
-# Largest dimension, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefeed.settings import BROADCAST_MAX_ROWS
 from changefeed.sources.tables import read_table
 
 
@@ -15,14 +14,3 @@ def read_phone_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("phone", "province", "city")
         .where("phone IS NOT NULL")
     )
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap however large
-    the table is.  Jobs ship the dimension to every task only behind this
-    check and otherwise fall back to a shuffled join, whose hot keys adaptive
-    execution splits.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows

@@ -56,16 +56,46 @@ def freeze_seed(spark: SparkSession, seed: DataFrame | None, seed_dir: str) -> D
     return stored.drop("batch_id")
 
 
-def _hash_rows(totals: DataFrame, hash_key: str) -> DataFrame:
-    """Fields of the counter hash for the latest date of ``totals``: ``date`` plus every key."""
-    day = totals.agg(F.max("date").alias("date"))
-    latest = totals.join(F.broadcast(day), "date", "inner")
-    counters = latest.select(
-        F.col("databasename").alias("field"), F.col("count").cast("string").alias("value")
-    )
-    date_row = day.where(F.col("date").isNotNull()).select(
-        F.lit("date").alias("field"), F.date_format("date", "yyyy-MM-dd").alias("value")
+def latest_totals(totals: DataFrame) -> DataFrame:
+    """The newest count of each business day and key, of those that triggers wrote."""
+    return totals.groupBy("date", "databasename").agg(F.max_by("count", "batch_id").alias("count"))
+
+
+def _versions(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest saved hash: of both jobs, or of the live job before a batch."""
+    saved = read_batches(spark, os.path.join(out_dir, "snapshots"))
+    if saved is None:
+        return None
+    if before is not None:
+        saved = saved.where((F.col("job") != "live") | (F.col("batch_id") < before))
+    newest = saved.agg(F.max("saved_at").alias("saved_at"))
+    return saved.join(F.broadcast(newest), "saved_at", "left_semi")
+
+
+def _day_hash(spark: SparkSession, changed: DataFrame, seed: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """``date, databasename, count`` of the counter hash after a trigger.
+
+    The last saved hash, or the seed before any, with the changed counts put in.  Only the latest day
+    stays, so that each day begins anew.
+    """
+    saved = _versions(spark, out_dir, before=batch_id)
+    if saved is None:
+        old = seed
+    else:
+        day = saved.where("field = 'date'").select(F.to_date("value").alias("date"))
+        old = saved.where("field <> 'date'").select(F.col("field").alias("databasename"), F.col("value").cast("bigint").alias("count"))
+        old = old.join(F.broadcast(day), how="inner")
+    rows = old.select("date", "databasename", "count", F.lit(0).alias("turn")).unionByName(
+        changed.select("date", "databasename", "count", F.lit(1).alias("turn"))
     )
+    latest = rows.agg(F.max("date").alias("date"))
+    return rows.join(F.broadcast(latest), "date").groupBy("date", "databasename").agg(F.max_by("count", "turn").alias("count"))
+
+
+def _hash_rows(day: DataFrame, hash_key: str) -> DataFrame:
+    """Fields of the counter hash: ``date`` plus every key."""
+    counters = day.select(F.col("databasename").alias("field"), F.col("count").cast("string").alias("value"))
+    date_row = day.select(F.lit("date").alias("field"), F.date_format("date", "yyyy-MM-dd").alias("value")).distinct()
     return counters.unionByName(date_row).select(
         F.current_timestamp().alias("saved_at"), F.lit(hash_key).alias("hash_key"), "field", "value"
     )
@@ -89,10 +119,12 @@ def start_change_count(
 ) -> StreamingQuery:
     """Start the live counter; totals go to ``<out_dir>/totals``, hash versions to ``<out_dir>/snapshots``.
 
-    The state holds one row per (business day, key), so it stays small
-    however many messages arrive; each trigger emits the complete totals.
-    ``seed`` rows (``date, databasename, count``) continue the totals of
-    their own day and key; see :func:`freeze_seed`.
+    The state holds one row per (business day, key).  A trigger writes the
+    totals that it changed (see :func:`latest_totals`), saves the whole hash of
+    the latest day and publishes it; one without messages does nothing.
+    ``seed`` rows (``date, databasename, count``) continue the totals of their
+    own day and key, and stay in the hash without new messages; see
+    :func:`freeze_seed`.
     """
     keyed = keyed_messages(
         records.where(F.col("topic").isin(list(topics))), key_prefix=key_prefix, utc_offset=utc_offset
@@ -101,35 +133,27 @@ def start_change_count(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seeds = seed.select("date", "databasename", F.col("count").alias("seed"))
-        seeded = (
-            batch.join(seeds, ["date", "databasename"], "left")
-            .select(
-                "date",
-                "databasename",
-                (F.col("count") + F.coalesce("seed", F.lit(0))).cast("bigint").alias("count"),
-            )
-            .persist()
-        )
+        total = (F.col("count") + F.coalesce("seed", F.lit(0))).cast("bigint").alias("count")
+        changed = batch.join(seeds, ["date", "databasename"], "left").select("date", "databasename", total).persist()
         try:
-            write_batch(seeded, os.path.join(out_dir, "totals"), batch_id)
-            write_batch(_hash_rows(seeded, hash_key), os.path.join(out_dir, "snapshots"), batch_id)
+            if changed.isEmpty():
+                return
+            write_batch(changed, os.path.join(out_dir, "totals"), batch_id)
+            day = _day_hash(batch.sparkSession, changed, seed, out_dir, batch_id).persist()
+            write_batch(_hash_rows(day, hash_key), os.path.join(out_dir, "snapshots", "job=live"), batch_id)
             if feed is not None:
-                day = seeded.agg(F.max("date").alias("date"))
-                today = seeded.join(F.broadcast(day), "date", "inner")
-                wide = today.groupBy("date").agg(
-                    *[
-                        F.coalesce(F.sum(F.when(F.col("databasename") == k, F.col("count"))), F.lit(0))
-                        .cast("bigint")
-                        .alias(counter_column(k))
-                        for k in shown_keys
-                    ]
-                ).withColumn("window_start", F.current_timestamp())
+                shown = [
+                    F.coalesce(F.sum(F.when(F.col("databasename") == k, F.col("count"))), F.lit(0)).cast("bigint").alias(counter_column(k))
+                    for k in shown_keys
+                ]
+                wide = day.groupBy("date").agg(*shown).withColumn("window_start", F.current_timestamp())
                 send_messages(counter_messages(wide, shown_keys, 0, project, source), feed)
+            day.unpersist()
         finally:
-            seeded.unpersist()
+            changed.unpersist()
 
     return (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{COUNT_WINDOW_SECONDS} seconds"}))
@@ -143,6 +167,7 @@ def start_day_close(
     out_dir: str,
     checkpoint_dir: str,
     *,
+    seed: DataFrame | None = None,
     topics: Sequence[str] = COUNT_TOPICS,
     shown_keys: Sequence[str] = SHOWN_KEYS,
     division: int = DIVISION,
@@ -159,7 +184,8 @@ def start_day_close(
     :func:`~changefeed.streaming.sources.without_redeliveries`).  A day closes
     when the watermark passes its end, so the watermark delay is how long a
     day stays open for late records; records later than that are left out of
-    the archive.  Days are windows of one day starting at midnight at
+    the archive.  ``seed`` counts belong to their day's total.  The hash is
+    zeroed, and the reset announced, only while the next day has no counts.  Days are windows of one day starting at midnight at
     ``utc_offset``.
     """
     day_start = f"{(-offset_seconds(utc_offset)) % 86_400} seconds"
@@ -180,14 +206,24 @@ def start_day_close(
                 F.explode(F.array(*[F.lit(k) for k in shown_keys])).alias("databasename"),
                 F.lit(0).cast("bigint").alias("count"),
             )
+            counted = closed.unionByName(zeros)
+            if seed is not None:
+                earlier = seed.join(days, F.col("date") == F.col("closed_date"), "left_semi")
+                counted = counted.unionByName(earlier.select("date", "databasename", "count"))
             archive = (
-                closed.unionByName(zeros)
+                counted
                 .groupBy("date", "databasename")
                 .agg(F.sum("count").cast("bigint").alias("count"))
                 .select(F.lit(division).cast("int").alias("division"), "databasename", "count", "date")
             )
             insert_absent(archive.sparkSession, archive, history_dir, ["division", "databasename", "date"], batch_id)
             next_day = days.agg(F.max("closed_date").alias("d")).where(F.col("d").isNotNull())
+            saved = _versions(batch.sparkSession, out_dir)
+            if saved is not None:
+                begun = saved.where("field = 'date'").select(F.to_date("value").alias("begun"))
+                next_day = next_day.join(F.broadcast(begun), F.col("begun") > F.col("d"), "left_anti")
+            if next_day.isEmpty():
+                return
             zeroed = next_day.select(
                 F.current_timestamp().alias("saved_at"),
                 F.lit(hash_key).alias("hash_key"),
@@ -198,7 +234,7 @@ def start_day_close(
                     )
                 ).alias("f"),
             ).select("saved_at", "hash_key", "f.field", "f.value")
-            write_batch(zeroed, os.path.join(out_dir, "snapshots"), batch_id)
+            write_batch(zeroed, os.path.join(out_dir, "snapshots", "job=close"), batch_id)
             if feed is not None:
                 send_messages(reset_messages(days, shown_keys, utc_offset, project, source), feed)
         finally:
@@ -242,9 +278,7 @@ def replay_change_count(
         records, folder, f"{folder}/checkpoint", seed=seed, feed=feed, trigger={"availableNow": True}
     )
     query.awaitTermination()
-    totals = read_batches(spark, f"{folder}/totals")
-    last = totals.agg(F.max("batch_id").alias("batch_id"))
-    return totals.join(F.broadcast(last), "batch_id", "left_semi").select("date", "databasename", "count")
+    return latest_totals(read_batches(spark, f"{folder}/totals"))
 
 
 def replay_day_close(

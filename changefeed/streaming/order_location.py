@@ -10,8 +10,9 @@ the same bursts as their ``create_time``.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +23,17 @@ from changefeed.session import run_folder
 from changefeed.settings import COUNT_WINDOW_SECONDS, ORDER_PROJECT, ORDER_TOPIC, SOURCE_TAG
 from changefeed.sinks.feeds import ClientFactory, send_messages
 from changefeed.sinks.tables import read_table_rows, write_batch
-from changefeed.sources.dimension import fits_broadcast, read_phone_regions
+from changefeed.sources.dimension import read_phone_regions
 from changefeed.sources.tables import distinct_records, table_path
 from changefeed.streaming.sources import replay_stream, without_redeliveries
 
 
+def _print_rows(rows: Iterable[Row]) -> None:
+    """Print every row where it is, so that no table goes through the driver."""
+    for row in rows:
+        print(*row, sep="\t", flush=True)
+
+
 def start_order_location(
     records: DataFrame,
     regions: DataFrame,
@@ -34,7 +41,6 @@ def start_order_location(
     checkpoint_dir: str,
     *,
     topic: str = ORDER_TOPIC,
-    broadcast_regions: bool = True,
     feed: ClientFactory | None = None,
     console: bool = False,
     project: str = ORDER_PROJECT,
@@ -54,12 +60,12 @@ def start_order_location(
                 "topic", "kafka_partition", "kafka_offset", "broker_ts", "reason", "value"
             )
             write_batch(distinct_records(rejected), os.path.join(out_dir, "quarantine"), batch_id)
-            located = located_rows(locate(kept_orders(classified), regions, broadcast_regions)).persist()
+            located = located_rows(locate(kept_orders(classified), regions)).persist()
             write_batch(located, os.path.join(out_dir, "t_order_location"), batch_id)
             if feed is not None:
                 send_messages(order_messages(located, project, source), feed)
             if console:
-                located.show(truncate=False)
+                located.foreachPartition(_print_rows)
             located.unpersist()
         finally:
             classified.unpersist()
@@ -91,7 +97,6 @@ def replay_order_location(
         regions,
         folder,
         f"{folder}/checkpoint",
-        broadcast_regions=fits_broadcast(regions),
         feed=feed,
         trigger={"availableNow": True},
     )

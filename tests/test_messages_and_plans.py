@@ -77,13 +77,24 @@ def test_scans_read_only_needed_columns(spark, tables):
     assert "PushedFilters: [In(topic" in plan or "In(topic" in plan
 
 
-def test_large_dimension_falls_back_to_shuffled_join(spark, tables):
-    df = orders.order_locations(spark, tables, max_broadcast_rows=10)
+def test_dimension_over_the_threshold_is_shuffled(spark, tables):
+    small = orders.order_locations(spark, tables).count()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        small = orders.order_locations(spark, tables).count()
+        df = orders.order_locations(spark, tables)
+        plan = _plan(df)
         assert df.count() == small
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_restart_and_archive_read_the_log_once(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(orders.order_locations_after_restart(spark, tables))
+        archive = counts.closed_day_archive(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(topic" not in plan.split("BroadcastHashJoin")[0]
+    assert archive.count("from_json(") == 1
