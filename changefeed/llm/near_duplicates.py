@@ -7,6 +7,7 @@ number of tables. Candidates are confirmed on their full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from changefeed.llm.scratch import Scratch
 #: a table key with probability 0.99, at 0.85 with 0.998.
 TUPLES = 10
 TUPLE_SIZE = 4
+#: Bits of each minimum that a text's sketch holds.
+SKETCH_BITS = 4
 
 
 def _nodes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -41,18 +44,22 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(ends)
             first = ends[:-1][sizes > 0]
             tuples = np.zeros((len(sizes), 2 * TUPLES), np.uint64)
+            sketch = np.zeros((len(sizes), len(factors) * SKETCH_BITS // 64), np.uint64)
             if len(first):
                 for k, factor in enumerate(factors):
-                    tuples[sizes > 0, k // TUPLE_SIZE] += tx.mix(np.minimum.reduceat(hashes * factor, first)) * np.uint64(2 * k + 1)
+                    least = tx.mix(np.minimum.reduceat(hashes * factor, first))
+                    tuples[sizes > 0, k // TUPLE_SIZE] += least * np.uint64(2 * k + 1)
+                    word, bit = divmod(k * SKETCH_BITS, 64)
+                    sketch[sizes > 0, word] |= least >> np.uint64(64 - SKETCH_BITS) << np.uint64(bit)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(row, len(sizes)),
                     batch.column("key").slice(row, len(sizes)),
                     pa.array(sizes),
                     pa.array(tx.signed(_nodes(hashes, ends)), mask=sizes == 0),
-                    tx.lists(tx.signed(tuples.ravel()), np.arange(len(sizes) + 1) * 2 * TUPLES),
+                    *(tx.lists(tx.signed(x.ravel()), np.arange(len(sizes) + 1) * x.shape[1]) for x in (tuples, sketch)),
                 ],
-                ["id", "key", "n_shingles", "node", "tuples"],
+                ["id", "key", "n_shingles", "node", "tuples", "sketch"],
             )
 
 
@@ -77,6 +84,19 @@ def _table_keys(scratch: Scratch, nodes: DataFrame) -> DataFrame:
     )
 
 
+def _may_link(percent: int) -> Column:
+    """Whether two sketches differ in few enough bits for texts of that similarity.
+
+    Minima that differ do so in half of their bits. The limit lies 4.5 standard deviations above the mean
+    at the threshold, so that it costs fewer than one link in 100,000.
+    """
+    minima, other = 2 * TUPLES * TUPLE_SIZE, 1 - percent / 100
+    mean = minima * other * SKETCH_BITS / 2
+    spread = math.sqrt(minima * other * SKETCH_BITS / 4 + minima * other * (1 - other) * SKETCH_BITS**2 / 4)
+    differ = " + ".join(f"bit_count(sketch[{k}] ^ sketch_b[{k}])" for k in range(minima * SKETCH_BITS // 64))
+    return F.expr(f"{differ} <= {mean + 4.5 * spread}")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Column) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
@@ -97,7 +117,7 @@ def _grouped(scratch: Scratch, docs: DataFrame, id_col: str, text_col: str, perc
     similar = F.expr(f"100L * common >= {percent}L * (n_a + n_b - common)")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
     id_type = source.schema["id"].dataType.simpleString()
-    signed = scratch.save(source.mapInArrow(_signatures, f"id {id_type}, key bigint, n_shingles bigint, node bigint, tuples array<bigint>"))
+    signed = scratch.save(source.mapInArrow(_signatures, f"id {id_type}, key bigint, n_shingles bigint, node bigint, tuples array<bigint>, sketch array<bigint>"))
     nodes = signed.filter("node is not null").groupBy("node", "n_shingles").agg(F.first("tuples").alias("tuples"))
     members = scratch.save(_table_keys(scratch, nodes).withColumn("turn", F.abs(F.xxhash64("node") % 1_000_003) / 1_000_003))
     components = connected_components(scratch, _links(scratch, source, signed, members, similar, percent))
@@ -144,7 +164,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 def _links(scratch: Scratch, source: DataFrame, signed: DataFrame, members: DataFrame, similar: Column, percent: int) -> DataFrame:
     """Confirmed links between nodes that connect all that any chain of such links connects."""
     crowded = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("key")
-    members = scratch.save(members.join(crowded, "key"))
+    sketches = signed.filter("node is not null").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    members = scratch.save(members.join(crowded, "key").join(sketches, "node"))
     wanted = members.select("node").distinct()
     owners = signed.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
     sets = source.join(owners, "key").select("text").mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>")
@@ -157,17 +178,18 @@ def _links(scratch: Scratch, source: DataFrame, signed: DataFrame, members: Data
         )
         open_keys = state.filter("low < high").select("key", F.greatest("first", pivots / F.col("size")).alias("until"))
         active = scratch.save(members.join(open_keys, "key"))
-        chosen = active.filter("turn <= until").select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root")))
+        chosen = active.filter("turn <= until").select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root", "sketch")))
         pairs = (
             active.join(chosen, "key")
             .filter("root <> root_b")
             .filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
+            .filter(_may_link(percent))
             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
             .distinct()
         )
         found = scratch.save(_confirmed(pairs, sets, similar))
         links = found if links is None else links.unionByName(found)
-        rest = active.filter("turn > until").select("key", "node", "n_shingles", "turn")
+        rest = active.filter("turn > until").select("key", "node", "n_shingles", "turn", "sketch")
         roots = connected_components(scratch, links)
         members = scratch.save(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         pivots *= 4
