@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from changefeed.llm import text as tx
 from changefeed.llm.graph import connected_components
@@ -71,16 +72,18 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _table_keys(scratch: Scratch, nodes: DataFrame) -> DataFrame:
-    """Columns key, node, n_shingles for each table key that may have two nodes.
+    """Columns key, node, n_shingles, weight for each table key that may have two nodes.
 
-    Only tuples that some other node shares can form such a key.
+    Only tuples that some other node shares can form such a key. The weight counts the nodes behind a
+    node's tuples: of a text and its altered copies, the text itself weighs most.
     """
     parts = nodes.select("node", "n_shingles", F.posexplode("tuples").alias("place", "value"))
-    shared = parts.groupBy("place", "value").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    parts = scratch.save(parts.join(shared, ["place", "value"]))
+    shared = parts.groupBy("place", "value").agg(F.count("*").alias("n")).filter("n > 1")
+    weight = F.sum("n").over(Window.partitionBy("node")).alias("weight")
+    parts = scratch.save(parts.join(shared, ["place", "value"]).select("node", "n_shingles", "place", "value", weight))
     first, second = parts.filter(F.col("place") < TUPLES), parts.filter(F.col("place") >= TUPLES)
     return first.join(second.select("node", F.struct("place", "value").alias("other")), "node").select(
-        F.xxhash64("place", "value", "other.place", "other.value").alias("key"), "node", "n_shingles"
+        F.xxhash64("place", "value", "other.place", "other.value").alias("key"), "node", "n_shingles", "weight"
     )
 
 
@@ -98,14 +101,15 @@ def _may_link(percent: int) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Column) -> DataFrame:
+    """The roots of those pairs whose full sets are similar."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return (
         pairs.join(left, "a")
         .join(right, "b")
-        .select("a", "b", F.size("left").alias("n_a"), F.size("right").alias("n_b"), F.size(F.array_intersect("left", "right")).alias("common"))
+        .select("low_root", "high_root", F.size("left").alias("n_a"), F.size("right").alias("n_b"), F.size(F.array_intersect("left", "right")).alias("common"))
         .filter(similar)
-        .select("a", "b")
+        .select("low_root", "high_root")
     )
 
 
@@ -120,7 +124,7 @@ def _grouped(scratch: Scratch, docs: DataFrame, id_col: str, text_col: str, perc
     signed = scratch.save(source.mapInArrow(_signatures, f"id {id_type}, key bigint, n_shingles bigint, node bigint, tuples array<bigint>, sketch array<bigint>"))
     nodes = signed.filter("node is not null").groupBy("node", "n_shingles").agg(F.first("tuples").alias("tuples"))
     members = scratch.save(_table_keys(scratch, nodes).withColumn("turn", F.abs(F.xxhash64("node") % 1_000_003) / 1_000_003))
-    components = connected_components(scratch, _links(scratch, source, signed, members, similar, percent))
+    components = _components(scratch, source, signed, members, similar, percent)
     rows = signed.select("id", "key", "n_shingles", "node").join(components, "node", "left")
     return rows.withColumn("root", F.coalesce("root", "node")).drop("node")
 
@@ -130,9 +134,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row for each input row: the id, `n_shingles`, `component_id` (the smallest id that
     links reach, itself included) and `kept` (the row has that id). Texts with the same shingles
-    count as one node, so copies cost no comparisons. Within a table key, a few pivots are compared
-    with all members; those not yet connected to the rest go on with four times as many pivots, until
-    a key's members are connected or each pair has been compared. No group is capped.
+    count as one node, so copies cost no comparisons. Within a table key, the most typical text is
+    compared with all members; those not yet connected to the rest go on with more and more pivots,
+    until a key's members are connected or each pair has been compared. No group is capped.
 
     Null and wordless texts have no shingles and link with nothing. Rows that repeat an id share its
     component where their texts link. A row without an id takes the id of its component, or null if no
@@ -161,36 +165,45 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     return docs.withColumn("__key", F.xxhash64(id_col, text_col)).join(kept, "__key").dropDuplicates(["__key"]).drop("__key")
 
 
-def _links(scratch: Scratch, source: DataFrame, signed: DataFrame, members: DataFrame, similar: Column, percent: int) -> DataFrame:
-    """Confirmed links between nodes that connect all that any chain of such links connects."""
+def _components(scratch: Scratch, source: DataFrame, signed: DataFrame, members: DataFrame, similar: Column, percent: int) -> DataFrame:
+    """Columns node, root for the nodes that share a table key; confirmed links give nodes one root."""
     crowded = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("key")
     sketches = signed.filter("node is not null").groupBy("node").agg(F.first("sketch").alias("sketch"))
-    members = scratch.save(members.join(crowded, "key").join(sketches, "node"))
-    wanted = members.select("node").distinct()
-    owners = signed.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
+    members = scratch.save(members.join(crowded, "key").join(sketches, "node").withColumn("root", F.col("node")))
+    roots = scratch.save(members.select("node", "root").distinct())
+    owners = signed.join(roots.select("node"), "node").groupBy("node").agg(F.min("key").alias("key"))
     sets = source.join(owners, "key").select("text").mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>")
     sets = scratch.save(sets.groupBy("node").agg(F.first("shingles").alias("shingles")))
-    links, pivots = None, 4
-    members = members.withColumn("root", F.col("node"))
+    pivots = 0
     while not members.isEmpty():
+        # Pivots are the hub and some of the nodes outside its component: once all of those have been
+        # compared, the rest of the key has one root.
         state = members.groupBy("key").agg(
-            F.count("*").alias("size"), F.min("turn").alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
+            F.count("*").alias("size"),
+            F.max_by(F.struct("node", "root"), F.struct("weight", "node")).alias("hub"),
+            F.min("root").alias("low"),
+            F.max("root").alias("high"),
         )
-        open_keys = state.filter("low < high").select("key", F.greatest("first", pivots / F.col("size")).alias("until"))
-        active = scratch.save(members.join(open_keys, "key"))
-        chosen = active.filter("turn <= until").select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root", "sketch")))
+        open_keys = state.filter("low < high").select("key", "hub", (pivots / F.col("size")).alias("until"))
+        pivot = F.expr("node = hub.node or (root <> hub.root and turn < until)").alias("pivot")
+        active = scratch.save(members.join(open_keys, "key").select(*members.columns, pivot))
+        chosen = active.filter("pivot").select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root", "sketch")))
         pairs = (
             active.join(chosen, "key")
             .filter("root <> root_b")
             .filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
             .filter(_may_link(percent))
-            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+            .selectExpr("least(node, node_b) a", "greatest(node, node_b) b", "least(root, root_b) low_root", "greatest(root, root_b) high_root")
             .distinct()
         )
-        found = scratch.save(_confirmed(pairs, sets, similar))
-        links = found if links is None else links.unionByName(found)
-        rest = active.filter("turn > until").select("key", "node", "n_shingles", "turn", "sketch")
-        roots = connected_components(scratch, links)
-        members = scratch.save(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        pivots *= 4
-    return links if links is not None else members.selectExpr("node a", "node b")
+        links = _confirmed(pairs, sets, similar).selectExpr("low_root a", "high_root b")
+        merged = connected_components(scratch, links).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+
+        def moved(table: DataFrame, merged: DataFrame = merged) -> DataFrame:
+            joined = table.join(merged, "root", "left").withColumn("root", F.coalesce("new_root", "root"))
+            return scratch.save(joined.select(*table.columns))
+
+        roots = moved(roots)
+        members = moved(active.filter("not pivot").drop("pivot"))
+        pivots = max(64, 64 * pivots)
+    return roots
