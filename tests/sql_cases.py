@@ -1,8 +1,11 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from changefeed.plans import counts, orders, recovery, selection
+from changefeed.plans import counts, orders, recovery, reports, selection
 
 CASES = {
+    "orders_per_region_day": reports.orders_per_region_day,
+    "missing_phone_regions": reports.missing_phone_regions,
+    "late_records": reports.late_record_report,
     "complete_orders": orders.complete_order_changes,
     "located_orders": orders.order_locations,
     "located_order_images": orders.order_locations_all_images,
