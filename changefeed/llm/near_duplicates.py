@@ -26,6 +26,8 @@ TUPLES = 10
 TUPLE_SIZE = 4
 #: Bits of each minimum that a text's sketch holds.
 SKETCH_BITS = 4
+#: Bits that hold whether an odd number of a text's shingles fell on them; a power of two.
+PARITY_BITS = 512
 
 
 def _nodes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -37,6 +39,13 @@ def _nodes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return node
 
 
+def _parity(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each text's parity bits. Two sets differ in at least as many shingles as these differ in bits."""
+    place = np.repeat(np.arange(len(sizes)), sizes) * PARITY_BITS + (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(sizes) * PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(len(sizes), -1)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = tx.multipliers(2 * TUPLES * TUPLE_SIZE, seed=3)
     for batch in batches:
@@ -58,7 +67,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("key").slice(row, len(sizes)),
                     pa.array(sizes),
                     pa.array(tx.signed(_nodes(hashes, ends)), mask=sizes == 0),
-                    *(tx.lists(tx.signed(x.ravel()), np.arange(len(sizes) + 1) * x.shape[1]) for x in (tuples, sketch)),
+                    *(tx.lists(tx.signed(x.ravel()), np.arange(len(sizes) + 1) * x.shape[1]) for x in (tuples, np.hstack([sketch, _parity(hashes, sizes)]))),
                 ],
                 ["id", "key", "n_shingles", "node", "tuples", "sketch"],
             )
@@ -91,13 +100,17 @@ def _may_link(percent: int) -> Column:
     """Whether two sketches differ in few enough bits for texts of that similarity.
 
     Minima that differ do so in half of their bits. The limit lies 4.5 standard deviations above the mean
-    at the threshold, so that it costs fewer than one link in 100,000.
+    at the threshold, so that it costs fewer than one link in 100,000. The parity bits cost none: they bound
+    the number of shingles that only one text has. They tell short texts apart, the minima long ones.
     """
     minima, other = 2 * TUPLES * TUPLE_SIZE, 1 - percent / 100
     mean = minima * other * SKETCH_BITS / 2
     spread = math.sqrt(minima * other * SKETCH_BITS / 4 + minima * other * (1 - other) * SKETCH_BITS**2 / 4)
-    differ = " + ".join(f"bit_count(sketch[{k}] ^ sketch_b[{k}])" for k in range(minima * SKETCH_BITS // 64))
-    return F.expr(f"{differ} <= {mean + 4.5 * spread}")
+    words, parities = minima * SKETCH_BITS // 64, PARITY_BITS // 64
+    differ = [f"bit_count(sketch[{k}] ^ sketch_b[{k}])" for k in range(words + parities)]
+    few_minima = f"{' + '.join(differ[:words])} <= {mean + 4.5 * spread}"
+    few_shingles = f"{100 + percent}L * ({' + '.join(differ[words:])}) <= {100 - percent}L * (n_shingles + n_shingles_b)"
+    return F.expr(f"{few_minima} and {few_shingles}")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: Column) -> DataFrame:
@@ -174,7 +187,7 @@ def _components(scratch: Scratch, source: DataFrame, signed: DataFrame, members:
     owners = signed.join(roots.select("node"), "node").groupBy("node").agg(F.min("key").alias("key"))
     sets = source.join(owners, "key").select("text").mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>")
     sets = scratch.save(sets.groupBy("node").agg(F.first("shingles").alias("shingles")))
-    pivots = 0
+    pivots, nearest = 0, True
     while not members.isEmpty():
         # Pivots are the hub and some of the nodes outside its component: once all of those have been
         # compared, the rest of the key has one root.
@@ -187,15 +200,21 @@ def _components(scratch: Scratch, source: DataFrame, signed: DataFrame, members:
         open_keys = state.filter("low < high").select("key", "hub", (pivots / F.col("size")).alias("until"))
         pivot = F.expr("node = hub.node or (root <> hub.root and turn < until)").alias("pivot")
         active = scratch.save(members.join(open_keys, "key").select(*members.columns, pivot))
-        chosen = active.filter("pivot").select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root", "sketch")))
+        chosen = active.filter("pivot").select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root", "sketch", "weight")))
         pairs = (
             active.join(chosen, "key")
             .filter("root <> root_b")
             .filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
             .filter(_may_link(percent))
-            .selectExpr("least(node, node_b) a", "greatest(node, node_b) b", "least(root, root_b) low_root", "greatest(root, root_b) high_root")
-            .distinct()
+            .select("node", "root", "node_b", "root_b", "weight_b")
         )
+        if nearest:
+            # A group's keys have many hubs. Its most typical text alone links most of the others, which then need no more comparisons.
+            best = F.max_by(F.struct("root", "node_b", "root_b"), F.struct("weight_b", "node_b"))
+            pairs = pairs.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+        pairs = pairs.selectExpr(
+            "least(node, node_b) a", "greatest(node, node_b) b", "least(root, root_b) low_root", "greatest(root, root_b) high_root"
+        ).distinct()
         links = _confirmed(pairs, sets, similar).selectExpr("low_root a", "high_root b")
         merged = connected_components(scratch, links).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
 
@@ -204,6 +223,6 @@ def _components(scratch: Scratch, source: DataFrame, signed: DataFrame, members:
             return scratch.save(joined.select(*table.columns))
 
         roots = moved(roots)
-        members = moved(active.filter("not pivot").drop("pivot"))
-        pivots = max(64, 64 * pivots)
+        members = moved((active if nearest else active.filter("not pivot")).drop("pivot"))
+        pivots, nearest = 0 if nearest else max(64, 64 * pivots), False
     return roots
