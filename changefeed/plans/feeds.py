@@ -1,9 +1,9 @@
 """Jobs that deliver dashboard messages to their endpoints.
 
 Each job renders its messages and sends them through a client factory, one
-client per partition.  Without a factory the messages go to a
-:class:`~changefeed.sinks.feeds.FolderFeed` in a new run folder under the
-session's checkpoint folder, and the job returns what was delivered.
+client per partition.  Without a factory Spark writes the messages, one line
+each, to a new run folder under the session's shared checkpoint folder, and the
+job returns what was written; a retried task adds no line twice.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefeed.plans.counts import counter_messages, reset_messages
 from changefeed.plans.orders import order_messages
 from changefeed.session import run_folder
-from changefeed.sinks.feeds import ClientFactory, folder_feed, http_poster, send_messages
+from changefeed.sinks.feeds import ClientFactory, http_poster, send_messages
 
 
 def _deliver(spark: SparkSession, messages: DataFrame, client_factory: ClientFactory | None, name: str):
@@ -21,7 +21,7 @@ def _deliver(spark: SparkSession, messages: DataFrame, client_factory: ClientFac
         send_messages(messages, client_factory)
         return messages
     folder = run_folder(spark, name)
-    send_messages(messages, folder_feed(folder))
+    messages.select("message").write.text(folder)
     return spark.read.text(folder).withColumnRenamed("value", "message")
 
 

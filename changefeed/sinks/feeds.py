@@ -8,10 +8,8 @@ A failed send raises, which fails the task and, after retries, the batch.
 
 from __future__ import annotations
 
-import os
 import sys
 import urllib.request
-import uuid
 from collections.abc import Callable
 from typing import Protocol
 
@@ -73,30 +71,3 @@ class HttpJsonPoster:
 def http_poster(url: str, timeout: float = 10.0) -> ClientFactory:
     """Factory of :class:`HttpJsonPoster` clients for ``url``."""
     return lambda: HttpJsonPoster(url, timeout)
-
-
-class FolderFeed:
-    """Writes each message as one line of a new file in ``folder``.
-
-    A stand-in endpoint for replays and tests on one machine: every client
-    writes its own file, so concurrent partitions never interleave.
-    """
-
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{uuid.uuid4().hex}.txt")
-        self._file = None
-
-    def send(self, text: str) -> None:
-        if self._file is None:
-            self._file = open(self.path, "w", encoding="utf-8")
-        self._file.write(text.replace("\n", " ") + "\n")
-
-    def close(self) -> None:
-        if self._file is not None:
-            self._file.close()
-
-
-def folder_feed(folder: str) -> ClientFactory:
-    """Factory of :class:`FolderFeed` clients writing into ``folder``."""
-    return lambda: FolderFeed(folder)

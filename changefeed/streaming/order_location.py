@@ -25,7 +25,12 @@ from changefeed.sinks.feeds import ClientFactory, send_messages
 from changefeed.sinks.tables import read_table_rows, write_batch
 from changefeed.sources.dimension import read_phone_regions
 from changefeed.sources.tables import distinct_records, table_path
-from changefeed.streaming.sources import replay_stream, without_redeliveries
+from changefeed.streaming.sources import distinct_arrivals, replay_stream
+
+LOCATION_SCHEMA = "order_id string, policy_id string, province string, city string, create_time string"
+QUARANTINE_SCHEMA = (
+    "topic string, kafka_partition int, kafka_offset bigint, broker_ts timestamp, reason string, value string"
+)
 
 
 def _print_rows(rows: Iterable[Row]) -> None:
@@ -49,7 +54,8 @@ def start_order_location(
 ) -> StreamingQuery:
     """Start the job over a stream of broker records; returns the running query.
 
-    Writes ``<out_dir>/t_order_location`` and ``<out_dir>/quarantine``.
+    Writes ``<out_dir>/t_order_location``, ``<out_dir>/quarantine`` and the
+    dashboard's messages in ``<out_dir>/order_messages``; ``feed`` also sends them.
     """
     orders = records.where(F.col("topic") == topic)
 
@@ -62,8 +68,10 @@ def start_order_location(
             write_batch(distinct_records(rejected), os.path.join(out_dir, "quarantine"), batch_id)
             located = located_rows(locate(kept_orders(classified), regions)).persist()
             write_batch(located, os.path.join(out_dir, "t_order_location"), batch_id)
+            messages = order_messages(located, project, source)
+            write_batch(messages, os.path.join(out_dir, "order_messages"), batch_id)
             if feed is not None:
-                send_messages(order_messages(located, project, source), feed)
+                send_messages(messages, feed)
             if console:
                 located.foreachPartition(_print_rows)
             located.unpersist()
@@ -78,30 +86,49 @@ def start_order_location(
     )
 
 
-def replay_order_location(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    dedupe_delay: str = "3 days",
-    max_files_per_trigger: int | None = None,
-    feed: ClientFactory | None = None,
-) -> DataFrame:
-    """Run the job over the stored change log until it is consumed; return ``t_order_location``."""
+def _replay(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None, feed: ClientFactory | None) -> str:
+    """Run the job over the stored change log until it is consumed; return the folder of its tables."""
     folder = run_folder(spark, "order-location")
-    regions = read_phone_regions(spark, tables_dir)
-    records = without_redeliveries(
-        replay_stream(spark, table_path(tables_dir, "binlog_messages"), max_files_per_trigger), dedupe_delay
-    )
+    log = replay_stream(spark, table_path(tables_dir, "binlog_messages"), max_files_per_trigger)
     query = start_order_location(
-        records,
-        regions,
+        distinct_arrivals(log),
+        read_phone_regions(spark, tables_dir),
         folder,
         f"{folder}/checkpoint",
         feed=feed,
         trigger={"availableNow": True},
     )
     query.awaitTermination()
-    located = read_table_rows(spark, f"{folder}/t_order_location")
-    if located is None:
-        return spark.createDataFrame([], "order_id string, policy_id string, province string, city string, create_time string")
-    return located
+    return folder
+
+
+def _written(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """A table of the job; empty where the log had no records."""
+    rows = read_table_rows(spark, table_dir)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def replay_order_location(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    feed: ClientFactory | None = None,
+) -> DataFrame:
+    """Stream the stored change log through the job; return the ``t_order_location`` that it wrote."""
+    folder = _replay(spark, tables_dir, max_files_per_trigger, feed)
+    return _written(spark, f"{folder}/t_order_location", LOCATION_SCHEMA)
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the stored change log through the job; return the rejected order records that it set aside.
+
+    Each has its first failing reason and its original text, so that it can be mended and sent again.
+    """
+    folder = _replay(spark, tables_dir, max_files_per_trigger, None)
+    return _written(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA).drop("broker_ts")

@@ -1,6 +1,7 @@
 """Jobs paired with the reference SQL that states their result."""
 
 from changefeed.plans import counts, orders, recovery, reports, selection
+from changefeed.streaming import order_location
 
 CASES = {
     "orders_per_region_day": reports.orders_per_region_day,
@@ -10,6 +11,7 @@ CASES = {
     "located_orders": orders.order_locations,
     "located_order_images": orders.order_locations_all_images,
     "located_orders_after_restart": orders.order_locations_after_restart,
+    "rejected_orders": order_location.replay_quarantine,
     "record_validation": orders.change_record_validation,
     "keyed_changes": counts.keyed_change_messages,
     "window_counts": counts.window_change_counts,
