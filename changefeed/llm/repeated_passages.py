@@ -1,8 +1,7 @@
-"""Passages that repeat within or across documents, by a sparse suffix array.
+"""Passages that repeat within or across documents, by the hashes of all windows of 50 words that can repeat.
 
-Of the texts' suffixes, those at content-selected places (minimisers) are sorted; neighbours are
-compared, and matches extended to the left and right. The same passage has the same selected places
-wherever it stands, so about one suffix in eighteen is enough.
+The same window has the same content-selected place (minimiser) wherever it stands. So only windows around
+places whose next 15 words repeat are compared, and no repeated window is missed.
 """
 
 from __future__ import annotations
@@ -11,10 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from changefeed.llm import text as tx
 from changefeed.llm.scratch import Scratch
@@ -62,173 +59,76 @@ def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([keys, pa.array((places - ends[texts]).astype(np.int32)), pa.array(tx.signed(runs))], ["key", "place", "run"])
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words after and before each selected place, in 4 bytes each; nearest words first."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that hold one of a text's `places`; `again` marks those that stand earlier in the same text."""
     for batch in batches:
         for row, data, bounds in tx.slices(batch.column("text")):
             words, ends = tx.hash_words(data, bounds)
-            words = (words >> np.uint64(32)).astype(np.uint32)
             found = batch.column("places").slice(row, len(bounds) - 1)
             texts = np.repeat(np.arange(len(found)), np.diff(np.asarray(found.offsets)))
-            places = np.asarray(found.flatten()).astype(np.int64)
-            at = places + ends[texts]
+            at = np.asarray(found.flatten()).astype(np.int64) + ends[texts]
+            first, last = np.maximum(at - LEFT, ends[texts]), np.minimum(at, ends[texts + 1] - PASSAGE_WORDS)
+            real = first <= last
+            size = len(words) + 1
+            opened = np.bincount(first[real], minlength=size) - np.bincount(last[real] + 1, minlength=size)
+            starts = np.flatnonzero(np.cumsum(opened) > 0)
+            hashes = tx.runs(words, PASSAGE_WORDS)[starts]
+            texts = np.searchsorted(ends, starts, "right") - 1
+            order = np.lexsort((starts, hashes, texts))
+            again = np.zeros(len(starts), bool)
+            again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (texts[order[1:]] == texts[order[:-1]])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id").slice(row, len(found)).take(pa.array(texts)),
-                    batch.column("key").slice(row, len(found)).take(pa.array(texts)),
-                    pa.array(places.astype(np.int32)),
-                    _binary(words, at, np.minimum(ends[texts + 1] - at, PASSAGE_WORDS), 1),
-                    _binary(words, at - 1, np.minimum(places, LEFT), -1),
+                    pa.array(tx.signed(hashes)),
+                    batch.column("doc").slice(row, len(found)).take(pa.array(texts)),
+                    pa.array((starts - ends[texts]).astype(np.int32)),
+                    pa.array(again),
                 ],
-                ["id", "key", "place", "after", "before"],
+                ["window", "doc", "place", "again"],
             )
 
 
-def _binary(words: np.ndarray, first: np.ndarray, count: np.ndarray, step: int) -> pa.Array:
-    ends = np.concatenate([[0], np.cumsum(count)])
-    at = (np.arange(ends[-1]) - np.repeat(ends[:-1], count)) * step + np.repeat(first, count)
-    return pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(words[at])])
+def _joined(places: pa.Array) -> list[list[dict[str, int]]]:
+    """The stretches that each text's windows cover; those that overlap or touch are one."""
+    out = []
+    for row in range(len(places)):
+        starts = np.unique(np.asarray(places[row].values))
+        gaps = np.flatnonzero(np.diff(starts) > PASSAGE_WORDS)
+        begins, ends = (starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + PASSAGE_WORDS) if len(starts) else ((), ())
+        out.append([{"begin": int(a), "end": int(b)} for a, b in zip(begins, ends, strict=True)])
+    return out
 
 
-def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each row, filled up with zeros, and their number."""
-    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64) // 4
-    count = np.diff(ends)
-    out = np.zeros((len(column), width), np.uint32)
-    out[np.arange(width) < count[:, None]] = np.frombuffer(column.buffers()[2] or b"", np.uint32)[ends[0] : ends[-1]]
-    return out, count
+_STRETCHES = "array<struct<begin int, end int>>"
 
 
-def _common(column: pa.Array, width: int) -> np.ndarray:
-    """Words that each row but the first shares with the row before, from the start on."""
-    words, count = _matrix(column, width)
-    same = np.concatenate([words[1:] == words[:-1], np.zeros((len(words) - 1, 1), bool)], 1).argmin(1)
-    return np.minimum(same, np.minimum(count[1:], count[:-1]))
-
-
-_PLACE = "id {id}, key bigint, place int"
-#: left, right: words shared with the row before in the group; far_left, far_right: with the nearer neighbour.
-_MEMBER = f"group bigint, {_PLACE}, left int, right int, far_left int, far_right int"
-_SORTED = f"{_MEMBER}, part int, after binary, before binary"
-
-
-def _rows(source: pa.RecordBatch | pa.Table, keep: np.ndarray, part: int | None, **numbers: np.ndarray) -> pa.RecordBatch:
-    """The rows to keep with their numbers, and with their contexts if they stand at a partition's edge."""
-    some = source.take(pa.array(np.flatnonzero(keep)))
-    empty = pa.nulls(some.num_rows, pa.binary())
-    pairs = np.stack([numbers["left"], numbers["right"]])[:, keep]
-    none = pairs[0] < 0
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(numbers["group"][keep].astype(np.int64)),
-            *(some.column(name) for name in ("id", "key", "place")),
-            *(pa.array(x.astype(np.int32), mask=none) for x in pairs),
-            *(pa.array(numbers[name][keep].astype(np.int32)) for name in ("far_left", "far_right")),
-            pa.array([part] * some.num_rows, pa.int32()),
-            *(some.column(name) if part is not None else empty for name in ("after", "before")),
-        ],
-        ["group", "id", "key", "place", "left", "right", "far_left", "far_right", "part", "after", "before"],
-    )
-
-
-def _matches(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Words to the left and right that each row but the first shares with the one before; -1 if too few."""
-    left, right = _common(rows.column("before"), LEFT), _common(rows.column("after"), PASSAGE_WORDS)
-    match = left + right >= PASSAGE_WORDS
-    return np.where(match, left, -1), np.where(match, right, -1)
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct({"begin": pa.int32(), "end": pa.int32()}))
+    for batch in batches:
+        columns = [pa.array(_joined(batch.column(name)), kind) for name in ("repeated", "copied")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), *columns], ["id", "key", "passages", "cuts"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each sorted suffix with the one before; matches in a row form a group.
+def _repeats(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """For each document with a repeat: id, key, its `passages`, and as `cuts` what stands in an earlier place.
 
-    The first and last rows of a partition also come out with their contexts, for `_join_parts`.
-    """
-    part = TaskContext.get().partitionId()
-    last, pair, group = None, (-1, -1), part << 32
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = batch if last is None else pa.concat_batches([last, batch])
-        left, right = (np.append(first, x) for first, x in zip(pair, _matches(rows), strict=True))
-        groups = group + np.cumsum(left < 0) - (left[0] < 0)
-        far = {"far_left": np.maximum(left, np.append(left[1:], -1)), "far_right": np.maximum(right, np.append(right[1:], -1))}
-        numbers = {"group": groups, "left": left, "right": right, **far}
-        if last is None:
-            yield _rows(rows, np.arange(len(left)) == 0, part, **numbers)
-        yield _rows(rows, (far["far_left"] >= 0) & (np.arange(len(left)) < len(left) - 1), None, **numbers)
-        last, pair, group = rows.slice(len(left) - 1), (left[-1], right[-1]), int(groups[-1])
-    if last is not None:
-        one = {name: np.array([x]) for name, x in zip(("left", "right", "far_left", "far_right", "group"), (*pair, *pair, group), strict=True)}
-        if pair[0] >= 0:
-            yield _rows(last, np.array([True]), None, **one)
-        yield _rows(last, np.array([True]), part, **one)
-
-
-def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the last row of each partition with the first of the next; two rows a partition.
-
-    Rows of one group that spans partitions get the group of its first part; `part` holds the group
-    that they had.
-    """
-    rows = pa.Table.from_batches(list(batches)).combine_chunks().to_batches()
-    if not rows or rows[0].num_rows < 2:
-        return
-    left, right = _matches(rows[0])
-    groups, parts = np.asarray(rows[0].column("group")).copy(), np.asarray(rows[0].column("part"))
-    old = groups.copy()
-    joined = (left >= 0) & (parts[1:] != parts[:-1])
-    for k in range(len(joined)):
-        if joined[k] or old[k] == old[k + 1]:
-            groups[k + 1] = groups[k]
-    for k in np.flatnonzero(joined):
-        for row, pair in ((k, (-1, -1)), (k + 1, (left[k], right[k]))):
-            here = np.arange(len(groups)) == row
-            whole = {"left": pair[0], "right": pair[1], "far_left": left[k], "far_right": right[k]}
-            out = _rows(rows[0], here, None, group=groups, **{name: np.full(len(groups), x) for name, x in whole.items()})
-            yield out.set_column(8, "old", pa.array([int(old[row])])).select([*range(9)])
-
-
-def _spans(scratch: Scratch, docs: DataFrame) -> DataFrame:
-    """For each selected place in a passage that repeats: id, key, and the words `begin` to `end`.
-
-    `copy_begin` and `copy_end` hold what the whole group shares, unless the place is the group's first.
+    Every window is judged by itself, so copies that are cut short don't matter to the others.
     docs: id, text, key.
     """
-    id_type = docs.schema["id"].dataType.simpleString()
     places = scratch.save(docs.select("key", "text").mapInArrow(_select, "key bigint, place int, run bigint"))
     twice = places.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
     wanted = places.join(twice, "run").groupBy("key").agg(F.collect_set("place").alias("places"))
-    suffixes = docs.join(wanted, "key").select("id", "key", "text", "places")
-    suffixes = scratch.save(suffixes.mapInArrow(_contexts, f"{_PLACE.format(id=id_type)}, after binary, before binary"))
-    order = ["after", "before", "id", "key", "place"]
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    compared = scratch.save(ordered.mapInArrow(_compare, _SORTED.format(id=id_type)))
-    edges = compared.filter("part is not null").repartition(1).sortWithinPartitions("part", *order)
-    joined = scratch.save(edges.mapInArrow(_join_parts, _MEMBER.format(id=id_type) + ", old bigint"))
-    renamed = joined.filter("old <> group").select(F.col("old").alias("group"), F.col("group").alias("whole")).distinct()
-    members = compared.filter("part is null").drop("part", "after", "before").join(F.broadcast(renamed), "group", "left")
-    members = members.withColumn("group", F.coalesce("whole", "group")).drop("whole").unionByName(joined.drop("old"))
-    groups = members.groupBy("group").agg(
-        F.min("left").alias("all_left"), F.min("right").alias("all_right"), F.min(F.struct("id", "key", "place")).alias("first")
-    )
-    copy = (F.struct("id", "key", "place") != F.col("first")) & (F.col("all_left") + F.col("all_right") >= PASSAGE_WORDS)
-    return members.join(groups, "group").select(
-        "id",
-        "key",
-        (F.col("place") - F.col("far_left")).alias("begin"),
-        (F.col("place") + F.col("far_right")).alias("end"),
-        F.when(copy, F.col("place") - F.col("all_left")).alias("copy_begin"),
-        F.when(copy, F.col("place") + F.col("all_right")).alias("copy_end"),
-    )
-
-
-def _merged(spans: DataFrame) -> DataFrame:
-    """Join overlapping spans of a document. spans: id, key, begin, end."""
-    in_text = Window.partitionBy("key").orderBy("begin", "end")
-    so_far = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce((F.col("begin") > so_far).cast("int"), F.lit(1))
-    numbered = spans.distinct().withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_text))
-    return numbered.groupBy("id", "key", "passage").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("passage")
+    # Numbers in the order of the ids, which aggregate faster than ids of any type.
+    numbered = docs.select("id", "key").distinct().join(wanted, "key").orderBy("id", "key")
+    numbered = scratch.save(numbered.withColumn("doc", F.monotonically_increasing_id()))
+    texts = docs.select("key", "text").join(numbered.select("key", "doc", "places"), "key").select("doc", "text", "places")
+    windows = scratch.save(texts.mapInArrow(_windows, "window bigint, doc bigint, place int, again boolean"))
+    found = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.max("again").alias("within"))
+    repeated = windows.join(found.filter("first < last or within").select("window", "first"), "window")
+    copied = F.when(F.col("again") | (F.col("doc") > F.col("first")), F.col("place"))
+    by_doc = repeated.groupBy("doc").agg(F.collect_list("place").alias("repeated"), F.collect_list(copied).alias("copied"))
+    kind = docs.schema["id"].dataType.simpleString()
+    return by_doc.join(numbered.select("doc", "id", "key"), "doc").mapInArrow(_stretches, f"id {kind}, key bigint, passages {_STRETCHES}, cuts {_STRETCHES}")
 
 
 def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -241,21 +141,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Columns: the id, `first_word`, `end_word` (counted from 0, the end not included) and `copied_words`,
     how many of them `without_repeats` would cut. Case doesn't matter. Passages that overlap or touch in a
     document are one row. Texts that are null or under 50 words have none. Rows that repeat both id and
-    text count as one document. A passage of under 85 words can escape if part of it stands in other
-    documents with a longer common sequel, since only neighbours in sorted order are compared.
+    text count as one document.
     """
     with Scratch(docs.sparkSession) as scratch:
-        spans = scratch.save(_spans(scratch, _source(docs, id_col, text_col)))
-        passages = _merged(spans.select("id", "key", "begin", "end"))
-        copies = _merged(spans.filter("copy_begin is not null").selectExpr("id", "key", "copy_begin begin", "copy_end end"))
-        cut = copies.select("key", F.col("begin").alias("from"), F.col("end").alias("to"))
-        cuts = cut.groupBy("key").agg(F.collect_list(F.struct("from", "to")).alias("cuts"))
-        found = passages.join(cuts, "key", "left")
-        copied = F.expr("aggregate(cuts, 0, (n, c) -> n + greatest(0, least(c.to, end) - greatest(c.from, begin)))")
+        found = _repeats(scratch, _source(docs, id_col, text_col)).select("id", "cuts", F.inline("passages"))
+        copied = F.expr("aggregate(cuts, 0, (n, c) -> n + greatest(0, least(c.end, end) - greatest(c.begin, begin)))")
         return scratch.keep(
-            found.select(
-                F.col("id").alias(id_col), F.col("begin").alias("first_word"), F.col("end").alias("end_word"), F.coalesce(copied, F.lit(0)).alias("copied_words")
-            )
+            found.select(F.col("id").alias(id_col), F.col("begin").alias("first_word"), F.col("end").alias("end_word"), copied.alias("copied_words"))
         )
 
 
@@ -283,13 +175,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with each repeated passage left only where it first stands, by id and place.
 
-    All rows and columns stay; a text of which nothing is left becomes empty. A repeat is cut as far as
-    all documents that hold it agree.
+    All rows and columns stay; a text of which nothing is left becomes empty. Each text loses the words of
+    all its windows of 50 words that stand in an earlier place.
     """
     with Scratch(docs.sparkSession) as scratch:
-        spans = _spans(scratch, _source(docs, id_col, text_col)).filter("copy_begin is not null")
-        copies = _merged(spans.selectExpr("id", "key", "copy_begin begin", "copy_end end"))
-        cuts = scratch.keep(copies.groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("__cuts")))
+        found = _repeats(scratch, _source(docs, id_col, text_col)).filter("size(cuts) > 0")
+        cuts = scratch.keep(found.select("key", F.col("cuts").alias("__cuts")))
     keyed = docs.withColumnRenamed(text_col, "__text").withColumn("__key", F.xxhash64(id_col, "__text"))
     marked = keyed.join(cuts.withColumnRenamed("key", "__key"), "__key", "left").drop("__key")
     rest = marked.drop("__cuts")

@@ -67,6 +67,22 @@ def test_passages_are_found_and_cut_but_for_the_first(spark):
     assert without_repeats(table(spark, rows)).count() == len(rows)
 
 
+def test_shortened_copies_leave_the_others_cut(spark):
+    passage = prose(1, 60)
+    copies = [passage[8:] if k in (0, 31) else passage[:-8] if k in (1, 30) else passage for k in range(60)]
+    own = [prose(100 + k, 80) for k in range(60)]
+    rows = [(k, " ".join(text[:40] + copy + text[40:])) for k, (text, copy) in enumerate(zip(own, copies, strict=True))]
+    seen, want = set(), {}
+    for k, text in rows:
+        found = words(text)
+        windows = [tuple(found[j : j + 50]) for j in range(len(found) - 49)]
+        cut = {j + i for j, window in enumerate(windows) if window in seen for i in range(50)}
+        want[k] = [word for j, word in enumerate(found) if j not in cut]
+        seen.update(windows)
+    assert all(len(want[k]) <= 80 for k in range(3, 60))
+    assert {r.doc_id: words(r.text) for r in without_repeats(table(spark, rows)).collect()} == want
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     for operator in (near_duplicates, without_near_duplicates, repeated_passages, without_repeats):
