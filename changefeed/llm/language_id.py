@@ -2,7 +2,8 @@
 
 A word's features are its byte trigrams, its first and last four bytes, and the word itself; learned
 transitions between languages carry evidence to its neighbours. Forward-backward gives each word's
-probabilities, also in text that switches languages.
+probabilities, also in text that switches languages. Scripts without spaces are cut into short runs of
+characters, which serve as words.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ PASSAGES = 400
 #: Places in the table of feature weights.
 FEATURES = 1 << 18
 UNKNOWN = "und"
+#: Words of more bytes that hold characters of three bytes or more are cut into runs of about RUN_BYTES.
+LONG_BYTES = 24
+RUN_BYTES = 12
+#: Characters that a sampled passage may have.
+PASSAGE_CHARACTERS = 4096
 
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
@@ -47,6 +53,23 @@ class WordFeatures:
         return np.stack([np.bincount(places, column, FEATURES) for column in values.T], 1)
 
 
+def find_units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word or run, the bounds of each text's, and the first one of each word."""
+    starts, ends, words = tx.find_words(data, bounds)
+    wide = np.concatenate([[0], np.cumsum(data >= 0xE0)])
+    long = np.flatnonzero((ends - starts > LONG_BYTES) & (wide[ends] > wide[starts]))
+    if not len(long):
+        return starts, ends, words, np.arange(len(starts))
+    sizes = (ends - starts)[long]
+    offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = offset + np.repeat(starts[long], sizes)
+    opens = data[at] & 0xC0 != 0x80
+    at, block = at[opens], (offset // RUN_BYTES)[opens]
+    cuts = at[1:][block[1:] > block[:-1]]
+    all_starts = np.union1d(starts, cuts)
+    return all_starts, np.union1d(ends, cuts), np.searchsorted(all_starts, bounds), np.searchsorted(all_starts, starts)
+
+
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> WordFeatures:
     """Features of words given by their bytes, already in lower case."""
     sizes = ends - starts
@@ -142,20 +165,27 @@ class LanguageModel:
 def fit(passages: list[tuple[str, str]], rounds: int = 60) -> LanguageModel:
     """Learn from (language, passage) pairs.
 
-    Each passage also appears with its second half from another one, which teaches the moves
+    Rows of 32 words are learned from: the beginnings of long passages, and short ones of a language
+    joined. Each row also appears with its second half from another one, which teaches the moves
     between languages.
     """
     labels = sorted({lang for lang, _ in passages})
     column = pa.array([text for _, text in passages])
     _, data, bounds = next(tx.slices(column, 1 << 40))
     data = tx.LOWER[data]
-    starts, ends, words = tx.find_words(data, bounds)
-    full = np.flatnonzero(np.diff(words) >= PASSAGE_WORDS // 2)
+    starts, ends, words, _ = find_units(data, bounds)
     half = PASSAGE_WORDS // 2
-    order = np.random.default_rng(0).permutation(len(full))
-    head = words[full][:, None] + np.arange(half)
+    full = np.diff(words) >= half
+    lang_of = np.array([labels.index(lang) for lang, _ in passages])
+    heads, own = [words[:-1][full][:, None] + np.arange(half)], [lang_of[full]]
+    short = np.repeat(np.where(full, -1, lang_of), np.diff(words))
+    for label in np.unique(short[short >= 0]):
+        rest = np.flatnonzero(short == label)
+        heads.append(np.resize(rest, (-(-len(rest) // half), half)))
+        own.append(np.full(len(heads[-1]), label))
+    head, own = np.concatenate(heads), np.concatenate(own)
+    order = np.random.default_rng(0).permutation(len(head))
     tokens = np.concatenate([np.concatenate([head, head], 1), np.concatenate([head, head[order]], 1)])
-    own = np.array([labels.index(lang) for lang, _ in passages])[full]
     truth = np.concatenate([np.repeat(own[:, None], 2 * half, 1), np.repeat(np.stack([own, own[order]], 1), half, 1)])
     used, tokens = np.unique(tokens, return_inverse=True)
     features = word_features(data, starts[used], ends[used])
@@ -196,32 +226,33 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     spread = F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(1))
     start = F.pmod(F.xxhash64("words"), spread).cast("int") + 1
     drawn = rows.filter(draw < share).select("lang", F.explode(F.array(words)).alias("words"))
-    sample = drawn.select("lang", F.array_join(F.slice("words", start, PASSAGE_WORDS), " ").alias("passage"))
+    sample = drawn.select("lang", F.left(F.array_join(F.slice("words", start, PASSAGE_WORDS), " "), F.lit(PASSAGE_CHARACTERS)).alias("passage"))
     taken: dict[str, list[str]] = {lang: [] for lang in counts}
     for row in sample.distinct().toLocalIterator():
         if len(taken[row["lang"]]) < PASSAGES:
             taken[row["lang"]].append(row["passage"])
     passages = sorted((lang, passage) for lang, found in taken.items() for passage in found)
-    return fit(passages) if sum(len(p.split()) >= PASSAGE_WORDS // 2 for _, p in passages) else None
+    return fit(passages) if passages else None
 
 
 def _label(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> tuple[list[str], np.ndarray, pa.Array]:
     """Each text's language and score, and its runs of words in one language."""
     data = tx.LOWER[data]
-    starts, ends, words = tx.find_words(data, bounds)
+    starts, ends, units, of_word = find_units(data, bounds)
     _, first, which = np.unique(tx.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
     features = word_features(data, starts[first], ends[first])
     letters = np.concatenate([[0], np.cumsum(_LETTER[data])])
     speaks = letters[ends[first]] > letters[starts[first]]
     scores = features.scores(model.weights) * speaks[:, None]
-    found = model.word_probabilities(scores[which], words)
+    found = model.word_probabilities(scores[which], units)
     weight = speaks[which][:, None]
     sums = np.concatenate([np.zeros((1, found.shape[1])), np.cumsum(found * weight, 0)])
-    sums = sums[words[1:]] - sums[words[:-1]]
+    sums = sums[units[1:]] - sums[units[:-1]]
     total = sums.sum(1)
     best = sums.argmax(1)
     langs = [model.labels[k] if n > 0 else UNKNOWN for k, n in zip(best, total, strict=True)]
-    labels = found.argmax(1)
+    words = np.searchsorted(of_word, units)
+    labels = (np.add.reduceat(found, of_word) if len(of_word) else found).argmax(1)
     new = np.ones(len(labels), bool)
     new[1:] = labels[1:] != labels[:-1]
     new[words[:-1][words[:-1] < words[1:]]] = True
