@@ -46,6 +46,11 @@ class WordFeatures:
             return np.zeros((0, weights.shape[1]), np.float32)
         return np.add.reduceat(weights[self.trigrams], self.first) + weights[self.whole].sum(1)
 
+    def known(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many trigrams of each word are among those seen, and how many it has."""
+        sizes = np.diff(np.append(self.first, len(self.trigrams)))
+        return (np.add.reduceat(seen[self.trigrams].astype(np.int64), self.first) if len(sizes) else sizes), sizes
+
     def gradient(self, by_word: np.ndarray) -> np.ndarray:
         sizes = np.diff(np.append(self.first, len(self.trigrams)))
         places = np.concatenate([self.trigrams, self.whole.ravel()])
@@ -125,11 +130,12 @@ def _chain(products: np.ndarray, rows: np.ndarray, step: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Labels, the weights of features, and the scores of moves from one label to the next."""
+    """Labels, the weights of features, the scores of moves from one label to the next, and the trigrams learned from."""
 
     labels: list[str]
     weights: np.ndarray
     moves: np.ndarray
+    seen: np.ndarray
 
     def word_probabilities(self, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Probabilities of each label for the words of many texts.
@@ -190,7 +196,8 @@ def fit(passages: list[tuple[str, str]], rounds: int = 60) -> LanguageModel:
     used, tokens = np.unique(tokens, return_inverse=True)
     features = word_features(data, starts[used], ends[used])
     n = len(labels)
-    model = LanguageModel(labels, np.zeros((FEATURES, n), np.float32), np.eye(n))
+    model = LanguageModel(labels, np.zeros((FEATURES, n), np.float32), np.eye(n), np.zeros(FEATURES, bool))
+    model.seen[features.trigrams] = True
     goal = np.eye(n)[truth]
     seen = np.zeros((n, n))
     np.add.at(seen, (truth[:, :-1], truth[:, 1:]), 1)
@@ -235,8 +242,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     return fit(passages) if passages else None
 
 
-def _label(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> tuple[list[str], np.ndarray, pa.Array]:
-    """Each text's language and score, and its runs of words in one language."""
+def _label(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> tuple[list[str], np.ndarray, pa.Array, np.ndarray]:
+    """Each text's language and score, its runs of words in one language, and the known share of its trigrams."""
     data = tx.LOWER[data]
     starts, ends, units, of_word = find_units(data, bounds)
     _, first, which = np.unique(tx.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
@@ -252,6 +259,8 @@ def _label(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> tuple[
     best = sums.argmax(1)
     langs = [model.labels[k] if n > 0 else UNKNOWN for k, n in zip(best, total, strict=True)]
     words = np.searchsorted(of_word, units)
+    known, all_of = (np.append(0, np.cumsum((x * speaks)[which]))[units] for x in features.known(model.seen))
+    fits = np.diff(known) / np.maximum(np.diff(all_of), 1)
     labels = (np.add.reduceat(found, of_word) if len(of_word) else found).argmax(1)
     new = np.ones(len(labels), bool)
     new[1:] = labels[1:] != labels[:-1]
@@ -263,26 +272,26 @@ def _label(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> tuple[
         [pa.array([model.labels[k] for k in labels[begins]], pa.string()), pa.array(begins - words[text_of]), pa.array(stops - words[text_of])],
         ["lang", "first_word", "end_word"],
     )
-    return langs, np.where(total > 0, sums.max(1) / np.maximum(total, 1e-9), 0.0).clip(0, 1), tx.lists(run, np.searchsorted(begins, words))
+    return langs, np.where(total > 0, sums.max(1) / np.maximum(total, 1e-9), 0.0).clip(0, 1), tx.lists(run, np.searchsorted(begins, words)), fits
 
 
 def _has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
-def _labelled(batch: pa.RecordBatch, model: LanguageModel | None) -> Iterator[tuple[int, list[str], np.ndarray, pa.Array]]:
+def _labelled(batch: pa.RecordBatch, model: LanguageModel | None) -> Iterator[tuple[int, list[str], np.ndarray, pa.Array, np.ndarray]]:
     for row, data, bounds in tx.slices(batch.column("text")):
         n = len(bounds) - 1
         if model is None or not len(data):
             empty = pa.array([[]] * n, pa.list_(pa.struct({"lang": pa.string(), "first_word": pa.int64(), "end_word": pa.int64()})))
-            yield row, [UNKNOWN] * n, np.zeros(n), empty
+            yield row, [UNKNOWN] * n, np.zeros(n), empty, np.zeros(n)
             continue
-        langs, scores, runs = _label(model, data, bounds)
+        langs, scores, runs, fits = _label(model, data, bounds)
         ascii_letters = np.concatenate([[0], np.cumsum(_LETTER[data] & (data < 128))])[bounds]
         for k in np.flatnonzero(np.diff(ascii_letters) == 0):
             if not _has_letter(batch.column("text")[row + int(k)].as_py()):
                 langs[k], scores[k] = UNKNOWN, 0.0
-        yield row, langs, scores, runs
+        yield row, langs, scores, runs, fits
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -295,7 +304,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, langs, scores, runs in _labelled(batch, model):
+            for row, langs, scores, runs, _ in _labelled(batch, model):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, len(langs)), pa.array(langs, pa.string()), pa.array(scores), runs],
                     ["id", "lang_pred", "score", "runs"],
@@ -307,15 +316,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     return source.mapInArrow(label, f"id {kind}, lang_pred string, score double, runs {runs}").withColumnRenamed("id", id_col)
 
 
-def rows_in_a_language(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows whose text has a main language with at least `least_score` of its words."""
+def rows_in_a_language(docs: DataFrame, model: LanguageModel | None, least_known: float = 0.2, text_col: str = "text") -> DataFrame:
+    """The rows whose text is in the learned languages, be it in one or in several.
+
+    Texts without a letter go, and those of whose trigrams under `least_known` occur in any learned
+    language, such as texts in another script. Without a model all rows stay, as nothing can be told.
+    """
+    if model is None:
+        return docs
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = pa.RecordBatch.from_arrays([batch.column(place)], ["text"])
-            for row, langs, scores, _ in _labelled(text, model):
-                good = [lang != UNKNOWN and score >= least_score for lang, score in zip(langs, scores, strict=True)]
+            for row, langs, _, _, fits in _labelled(text, model):
+                good = [lang != UNKNOWN and fit >= least_known for lang, fit in zip(langs, fits, strict=True)]
                 yield batch.slice(row, len(langs)).filter(pa.array(good, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

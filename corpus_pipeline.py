@@ -13,7 +13,7 @@ from changefeed.llm.scratch import Scratch
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a main language."""
+    """Documents whose text is in the languages that the labels name; all of them if none is labelled."""
     return rows_in_a_language(docs, learn_languages(docs))
 
 
