@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from rows import ODD, prose, shingles, table
 
 from changefeed.llm.decontamination import benchmark_items_in, without_benchmark_items
-from changefeed.llm.licenses import license_notices
+from changefeed.llm.licenses import known_notices, license_notices
 from changefeed.llm.url_filter import Cascade, Rule, judge_urls
 
 
@@ -27,6 +27,23 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in license_notices(table(spark, rows)).collect()] == [(1, "Apache-2.0")]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    gpl2, gpl3 = header.format("program", "General", "2"), header.format("program", "General", "3")
+    cases = [
+        (gpl2, {"GPL-2.0-or-later"}),
+        (header.format("library", "Lesser General", "2.1"), {"LGPL-2.1-or-later"}),
+        (header.format("program", "Affero General", "3"), {"AGPL-3.0-or-later"}),
+        (f"{gpl2} {gpl3}", {"GPL-2.0-or-later", "GPL-3.0-or-later"}),
+        *((text, {name}) for name, text in known_notices()),
+    ]
+    rows = [(k, " ".join([*prose(k, 30), text, *prose(k + 500, 30)])) for k, (text, _) in enumerate(cases)]
+    found = {k: set() for k, _ in rows}
+    for row in license_notices(table(spark, rows)).collect():
+        found[row.doc_id].add(row.license)
+    assert [found[k] for k, _ in rows] == [want for _, want in cases]
+
+
 def test_cascade_is_exact(spark):
     keys = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
     cascade = Cascade(keys, keys.filter("key % 3 = 0"))
