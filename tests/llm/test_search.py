@@ -22,6 +22,13 @@ def test_benchmark_items_match_brute_force(spark):
     assert without_benchmark_items(table(spark, []), benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_in_longer_texts(spark):
+    items = spark.createDataFrame([(1, "Name the capital"), (2, "name the capital"), (3, "photosynthesis"), (4, "the capital of France")], "item_id bigint, text string")
+    rows = [(1, "please name the capital of Peru"), (2, "name the"), (3, "capital photosynthesis"), (4, "name the capital"), (5, "photosynthesis " * 9)]
+    found = [(r.doc_id, r.item_id, r.containment) for r in benchmark_items_in(table(spark, rows), items).collect()]
+    assert sorted(found) == [(1, 1, 1.0), (1, 2, 1.0), (3, 3, 1.0), (4, 1, 1.0), (4, 2, 1.0), (5, 3, 1.0)]
+
+
 def test_license_notices(spark):
     rows = [(1, "x y z\n# Licensed under the Apache\n# License, Version 2.0.\nmore"), (2, "licensed to nobody under any terms at all"), *ODD]
     assert [(r.doc_id, r.license) for r in license_notices(table(spark, rows)).collect()] == [(1, "Apache-2.0")]
