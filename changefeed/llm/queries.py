@@ -23,8 +23,8 @@ URL_RULES = [
     Rule("block", "net/es/"),
     Rule("block", "net/fr/"),
 ]
-#: Words in the names of hosts that serve advertising.
-SPAM_HOSTS = "spam|casino|pills|bets"
+#: Words that stand between dots and hyphens in the names of hosts that serve advertising.
+SPAM_HOSTS = r"(^|[.-])(spam|casino|pills|bets)([.-]|$)"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from rows import ODD, prose, shingles, table
 
 from changefeed.llm.decontamination import benchmark_items_in, without_benchmark_items
 from changefeed.llm.licenses import known_notices, license_notices
+from changefeed.llm.queries import url_verdicts
 from changefeed.llm.url_filter import Cascade, Rule, judge_urls
 
 
@@ -29,6 +30,12 @@ def test_short_benchmark_items_are_found_in_longer_texts(spark):
     assert sorted(found) == [(1, 1, 1.0), (1, 2, 1.0), (3, 3, 1.0), (4, 1, 1.0), (4, 2, 1.0), (5, 3, 1.0)]
 
 
+def test_only_whole_parts_of_host_names_block(spark, tmp_path):
+    hosts = {"alphabets.org": "allow", "antispam.org": "allow", "free-bets.org": "block", "www.spam.org": "block", "casino-win.org": "block"}
+    spark.createDataFrame([(k, f"http://{host}/x") for k, host in enumerate(hosts)], "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert {r.host: r.verdict for r in url_verdicts(spark, str(tmp_path)).collect()} == hosts
+
+
 def test_license_notices(spark):
     rows = [(1, "x y z\n# Licensed under the Apache\n# License, Version 2.0.\nmore"), (2, "licensed to nobody under any terms at all"), *ODD]
     assert [(r.doc_id, r.license) for r in license_notices(table(spark, rows)).collect()] == [(1, "Apache-2.0")]
