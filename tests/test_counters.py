@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import write_tables
+from tables import write_tables
 
 from changefeed.plans import counts, recovery
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import write_tables
+from tables import write_tables
 
 from changefeed.plans import counts, orders, selection
 
