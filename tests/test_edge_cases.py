@@ -12,9 +12,9 @@ T0 = dt.datetime(2024, 1, 1, 3, 0, 0, tzinfo=UTC)
 
 # (value, located rows expected, counted by the change counter)
 MESSAGES = [
-    ('{"database":"bz_order","type":"INSERT","data":[{"order_id":"1","user_id":"u","policy_id":"p","tmobile":"13000001234"}]}', 1, True),
-    ('{"database":"bz_order","type":"UPDATE","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 1, True),
-    ('{"database":"bz_order","type":"Delete","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 0, True),
+    ('{"database":"ins_order","type":"INSERT","data":[{"order_id":"1","user_id":"u","policy_id":"p","tmobile":"13000001234"}]}', 1, True),
+    ('{"database":"ins_order","type":"UPDATE","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 1, True),
+    ('{"database":"ins_order","type":"Delete","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 0, True),
     ('{"type":"INSERT","data":[{"order_id":4,"policy_id":4,"tmobile":13000011234}]}', 2, False),
     ('{"type":"INSERT","data":[{"order_id":"5","policy_id":"p","tmobile":"19999991234"}]}', 0, False),
     ('{"type":"INSERT","data":[{"order_id":" ","policy_id":"p","tmobile":"1300000****"}]}', 1, False),
@@ -22,21 +22,21 @@ MESSAGES = [
     ('{"type":"INSERT","data":[{"order_id":"8","policy_id":"p","tmobile":"1300000123"}]}', 0, False),
     ('{"type":"INSERT","data":[{"order_id":"a&b","policy_id":"p","tmobile":"13000001234"}]}', 1, False),
     ('{"type":"INSERT","data":[{"order_id":"10","policy_id":"p","tmobile":null}]}', 0, False),
-    ('{"database":"bz_cms","type":"ALTER","data":null}', 0, True),
+    ('{"database":"ins_cms","type":"ALTER","data":null}', 0, True),
     ('{"database":"","type":"INSERT","data":[]}', 0, True),
     ('{"data":[{"order_id":"13","policy_id":"p","tmobile":"13000001234"}]}', 0, False),
-    ('{"database":"bz_user","type":"INSERT","data":5}', 0, True),
-    ('{"database":"bz_user"', 0, False),
-    ('{"database":"bz_user"} x', 0, False),
-    ('[{"database":"bz_user"}]', 0, False),
+    ('{"database":"ins_user","type":"INSERT","data":5}', 0, True),
+    ('{"database":"ins_user"', 0, False),
+    ('{"database":"ins_user"} x', 0, False),
+    ('[{"database":"ins_user"}]', 0, False),
     ("null", 0, False),
     (None, 0, False),
     ("", 0, False),
     ("   ", 0, False),
-    ('﻿{"database":"bz_user","type":"INSERT","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 0, False),
-    ('{"database":"bz_order","type":"INSERT","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]} #eol', 0, False),
-    ("{'database':'bz_user'}", 0, False),
-    ('  {"database":"bz_order","type":"insert","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}\n', 1, True),
+    ('﻿{"database":"ins_user","type":"INSERT","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 0, False),
+    ('{"database":"ins_order","type":"INSERT","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]} #eol', 0, False),
+    ("{'database':'ins_user'}", 0, False),
+    ('  {"database":"ins_order","type":"insert","data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}\n', 1, True),
     ('{"database":null,"type":"INSERT","data":[null,{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 0, False),
     ('{"database":5,"type":null,"data":[{"order_id":"1","policy_id":"p","tmobile":"13000001234"}]}', 0, True),
 ]
