@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.llm.decontamination import benchmark_items_in
+from changefeed.llm.hard_negatives import hard_negatives
 from changefeed.llm.language_id import held_out, identify_languages, learn_languages
 from changefeed.llm.language_model import score_texts
 from changefeed.llm.licenses import license_notices
+from changefeed.llm.manifest import folded, merkle_proofs, siblings
 from changefeed.llm.near_duplicates import near_duplicates
 from changefeed.llm.pieces import Vocabulary, encode_pieces
+from changefeed.llm.pivot_search import nearest_vectors
 from changefeed.llm.quality import text_quality
 from changefeed.llm.repeated_passages import repeated_passages
 from changefeed.llm.sharding import balanced_shards
@@ -89,3 +92,37 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document under a model of those that aren't held out."""
     scores = score_texts(_table(spark, folder, "documents"), ~held_out("doc_id", 7, 2))
     return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def in_steps(vectors: DataFrame, steps: int = 256) -> DataFrame:
+    """Vectors with whole numbers for components, `steps` to 1, so that all products are exact.
+
+    A component that is null, infinite or NaN becomes null.
+    """
+    # The floor of a float times a power of two is a float as well.
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(steps * x.cast("double")).cast("float")))
+    return vectors.withColumn("embedding", whole)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th embedding the five others of the greatest inner product with it."""
+    vectors = in_steps(_table(spark, folder, "embeddings"))
+    found = nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"))
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """For every 50th embedding as anchor, its best positives and the hard negatives of each."""
+    vectors = in_steps(vectors)
+    found = hard_negatives(vectors, vectors.filter("vec_id % 50 = 0"))
+    return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
+
+
+def verified_rows(rows: DataFrame) -> DataFrame:
+    """Check rows against the manifest of their original state.
+
+    rows: doc_id, lang, `leaf` (digest of the original row) and `found_leaf` (digest of the row as found).
+    """
+    proven = merkle_proofs(rows).withColumn("folded_root", folded(F.col("found_leaf"), F.col("proof")))
+    proof = F.sha2(F.array_join(siblings(F.col("proof")), ""), 256).alias("proof_sha256")
+    return proven.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefeed.session import checkpoint_root
+
 
 class Scratch:
     """Parquet tables that cut lineage and outlive executors; the block's end deletes them.
 
-    They lie in the folder named by `spark.checkpoint.dir`. Where the session names none, a new
-    temporary folder serves, which suits a single machine only.
+    They lie in the folder named by `spark.checkpoint.dir`, which a cluster has to set. In local mode a new
+    temporary folder serves where the session names none.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         context = spark.sparkContext
         if not context.getCheckpointDir():
-            context.setCheckpointDir(
-                spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
-            )
+            context.setCheckpointDir(checkpoint_root(spark))
         self._root = f"{context.getCheckpointDir()}/tables-{uuid.uuid4().hex}"
         self._tables = 0
 
