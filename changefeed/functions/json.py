@@ -5,81 +5,130 @@ so ``{"a":1} junk`` would parse.  Here the text is the first element of an array
 whose second one is a mark made from the text.  Trailing text, a second value,
 truncation or a leading byte-order mark either make the array unreadable or
 close it before the mark.  Only standard JSON passes: no single quotes, no NaN.
+
+The reader also writes numbers anew, so ``1.50`` becomes ``1.5``.  Where a value
+that was read looks like that, the text is read a second time.
+
+The expressions are put together as SQL text, which Spark parses in one go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# A number with a fraction or an exponent, which the reader would write anew.
-_REWRITTEN = r"[:\[,]\s*-?[0-9]+[.eE]"
+# Numbers that the reader writes anew: with a fraction or an exponent, and minus zero.
+_REWRITTEN = r"[:\[,]\s*-?(?:[0-9]+[.eE]|(?<=-)0)"
+# A value that was read and may be, or hold, such a number.
+_SUSPECT = r"^(?:-?[0-9]+[.eE]|0$|[\[{].*(?:[0-9][.eE]|[^0-9.]0))"
 # The next bare number after anything else; strings are passed over whole.
 _NEXT_NUMBER = (
-    r"\G((?:[^\"\-0-9]++|\"(?:[^\"\\]++|\\.)*+\")*+)"
+    r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![0-9.eE+\-]|\s*:)"
 )
+# The next string after anything else, unless it is a key.
+_NEXT_STRING = r'\G((?:[^"]++|"(?:[^"\\]++|\\.)*+"\s*+:)*+)"((?:[^"\\]++|\\.)*+")'
 
 
-def _mark(value: Column) -> Column:
-    return F.xxhash64(value).cast("string")
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` for a value that is computed once, however often ``body`` uses it."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
 
 
-def _marked(value: Column, opening: str, closing: str) -> Column:
-    """``[value, mark]``, with numbers quoted where the reader would not keep them as written."""
-    text = F.when(value.rlike(_REWRITTEN), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')).otherwise(value)
-    return F.concat(F.lit("["), text, F.lit(f",{opening}"), _mark(value), F.lit(f"{closing}]"))
+def _mark(value: str) -> str:
+    return f"cast(xxhash64({value}) as string)"
 
 
-def parse_marked(value: Column, fields: str) -> Column:
-    """Parse ``value`` and its mark as an array of structs: the raw material of :func:`single_object`.
+def _parse(text: str, value: str, kind: str, opening: str = '{"_end":"', closing: str = '"}') -> str:
+    return f"from_json(concat('[', {text}, ',{opening}', {_mark(value)}, '{closing}]'), 'array<{kind}>', {_STRICT})"
 
-    ``fields`` is a field list in ``name:type`` form such as ``"database:string"``.
-    """
-    return F.from_json(_marked(value, '{"_end":"', '"}'), f"array<struct<{fields},_end:string>>", STRICT_OPTIONS)
+
+def _whole(parsed: str, value: str) -> str:
+    """True if the parsed text was exactly one object."""
+    return f"size({parsed}) = 2 and get({parsed}, 1)._end = {_mark(value)}"
+
+
+def _suspect(column: str, kind: DataType) -> str:
+    """True where some text in ``column`` may be a number that the reader wrote anew."""
+    if isinstance(kind, StructType):
+        return " or ".join(_suspect(f"{column}.`{f.name}`", f.dataType) for f in kind.fields)
+    if isinstance(kind, ArrayType):
+        return f"coalesce(exists({column}, x -> {_suspect('x', kind.elementType)}), false)"
+    if isinstance(kind, MapType):
+        return f"coalesce(exists(map_values({column}), y -> {_suspect('y', kind.valueType)}), false)"
+    return f"coalesce({column} rlike r'{_SUSPECT}', false)"
 
 
-def single_object(parsed: Column, value: Column) -> Column:
-    """The object of a :func:`parse_marked` result; null unless ``value`` was exactly one JSON object."""
-    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"] == _mark(value))
-    return F.when(whole, F.get(parsed, 0).dropFields("_end"))
+def _copy(column: str, kind: DataType, pattern: str | None = None) -> str:
+    """The fields of ``kind``; in every text, ``pattern`` gives way to the number in it."""
+    if isinstance(kind, StructType):
+        fields = ", ".join(f"'{f.name}', {_copy(f'{column}.`{f.name}`', f.dataType, pattern)}" for f in kind.fields)
+        return f"if({column} is null, null, named_struct({fields}))"
+    if pattern is None:
+        return column
+    if isinstance(kind, ArrayType):
+        return f"transform({column}, x -> {_copy('x', kind.elementType, pattern)})"
+    if isinstance(kind, MapType):
+        return f"transform_values({column}, (k, y) -> {_copy('y', kind.valueType, pattern)})"
+    return f"regexp_replace({column}, {pattern}, '$1')"
 
 
-def parse_object(value: Column, fields: str) -> Column:
-    """Parse ``value`` as exactly one JSON object into ``struct<fields>``.
+def _as_written(found: str, value: str, fields: str) -> str:
+    """``found``, the object in ``value``, with its numbers as the text has them.
 
+    Only texts with a number that the reader writes anew are read again.  Their
+    numbers become marked strings for that, so that none is lost in a nested value.
+    """
+    kind = DataType.fromDDL(f"struct<{fields}>")
+    text = f"""regexp_replace({value}, r'{_NEXT_NUMBER}', concat('$1"', {_mark(value)}, ':$2"'))"""
+    pattern = f"""concat('"?', {_mark(value)}, r':([-+0-9.eE]+)"?')"""
+    mended = _let("again", _parse(text, value, f"struct<{fields},_end:string>"), _copy("get(again, 0)", kind, pattern))
+    return f"if({found} is not null and ({_suspect(found, kind)}) and {value} rlike r'{_REWRITTEN}', {mended}, {found})"
+
+
+def object_sql(value: str, fields: str) -> str:
+    """SQL text that parses ``value``, SQL text as well, as exactly one JSON object into ``struct<fields>``.
+
+    ``fields`` is a field list in ``name:type`` form such as ``"database:string"``.
     The result is null unless the text, white space around it aside, is one
     JSON object; fields missing from the object or holding JSON null are null,
     and a string field given a number or nested value holds its JSON text.
     """
-    return single_object(parse_marked(value, fields), value)
+    kind = DataType.fromDDL(f"struct<{fields}>")
+    first = f"if({_whole('parsed', value)}, {_copy('get(parsed, 0)', kind)}, null)"
+    return _let("found", _let("parsed", _parse(value, value, f"struct<{fields},_end:string>"), first), _as_written("found", value, fields))
 
 
-def is_json_array(value: Column) -> Column:
-    """True when ``value``, white space around it aside, is exactly one JSON array."""
-    parsed = F.from_json(_marked(value, '["', '"]'), "array<array<string>>", STRICT_OPTIONS)
-    whole = (F.size(parsed) == 2) & (F.get(F.get(parsed, 1), 0) == _mark(value))
-    return F.coalesce(whole & F.get(parsed, 0).isNotNull(), F.lit(False))
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-row generator, so that Catalyst can't copy them into each of their uses."""
+    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def top_level_keys(value: Column) -> Column:
-    """Keys of the top-level object, in order; null when ``value`` is no object."""
-    return F.json_object_keys(value)
+def json_fields(df: DataFrame, fields: str, value_col: str = "value", name: str = "env") -> DataFrame:
+    """Add struct column ``name`` with what :func:`object_sql` reads, at the price of a single parse for most rows."""
+    kind = DataType.fromDDL(f"struct<{fields}>")
+    parsed = once(df, _parsed=F.expr(_parse(value_col, value_col, f"struct<{fields},_end:string>")))
+    found = f"if({_whole('_parsed', value_col)}, {_copy('get(_parsed, 0)', kind)}, null)"
+    parsed = parsed.withColumn("_parsed", F.expr(found))
+    return once(parsed, **{name: F.expr(_as_written("_parsed", value_col, fields))}).drop("_parsed")
 
 
-def top_level_values(value: Column) -> Column:
-    """Map from each top-level key to its value as a VARIANT, keeping JSON types.
+def json_arrays(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Rows whose text, white space around it aside, is exactly one JSON array."""
+    rows = once(df, _parsed=F.expr(_parse(value_col, value_col, "array<string>", '["', '"]')))
+    whole = f"size(_parsed) = 2 and get(get(_parsed, 1), 0) = {_mark(value_col)} and get(_parsed, 0) is not null"
+    return rows.where(whole).drop("_parsed")
 
-    Null when ``value`` is no single object.  A VARIANT remembers whether a
-    value was a string, a number or a boolean, so ``"1"`` and ``1`` differ.
-    """
-    parsed = F.from_json(_marked(value, '{"_end":"', '"}'), "array<map<string,variant>>", STRICT_OPTIONS)
-    whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"].cast("string") == _mark(value))
-    return F.when(whole, F.get(parsed, 0))
 
+def json_objects(df: DataFrame, value_col: str = "value", name: str = "fields", mark_strings: bool = False) -> DataFrame:
+    """Rows whose text is exactly one JSON object, with a map ``name`` from its keys to their values as text.
 
-def is_json_string(v: Column) -> Column:
-    """True when a VARIANT holds a JSON string."""
-    return F.schema_of_variant(v) == F.lit("STRING")
+    A repeated key stands there repeatedly, in order.  With ``mark_strings``,
+    values that are JSON strings begin with a quotation mark, which no other value does.
+    """
+    text = rf"""regexp_replace({value_col}, r'{_NEXT_STRING}', r'$1"\\"$2')""" if mark_strings else value_col
+    rows = once(df, _parsed=F.expr(_parse(text, value_col, "map<string,string>")))
+    return rows.where(_whole("_parsed", value_col)).withColumn(name, F.get("_parsed", F.lit(0))).drop("_parsed")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from changefeed.functions.clock import business_date, window_start
-from changefeed.operators.envelope import COUNT_FIELDS, decode
+from changefeed.functions.json import json_fields
+from changefeed.operators.envelope import COUNT_FIELDS
 from changefeed.settings import (
     BUSINESS_UTC_OFFSET,
     COUNT_WINDOW_SECONDS,
@@ -35,7 +36,7 @@ def keyed_messages(
 
     Streams use this form behind their own watermarked de-duplication.
     """
-    decoded = decode(records, COUNT_FIELDS)
+    decoded = json_fields(records, COUNT_FIELDS)
     return decoded.where(F.col("env.database").isNotNull()).select(
         "topic",
         "kafka_partition",

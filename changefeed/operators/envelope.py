@@ -1,9 +1,7 @@
 """Decoding change messages and the tests that route them.
 
 A change message is one JSON object with ``database``, ``table``, ``type``
-and ``data`` (the row images).  Decoding parses it once: the parse sits in a
-one-row generator so that Catalyst cannot copy the ``from_json`` call into
-every filter that reads a decoded field.
+and ``data`` (the row images).
 """
 
 from __future__ import annotations
@@ -11,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.json import parse_marked, single_object
+from changefeed.functions.json import json_fields, object_sql, once
 from changefeed.settings import PHONE_LENGTH
 
 # Envelope fields the order path reads; row images keep only the order columns.
-ORDER_FIELDS = (
-    "type:string,"
-    "data:array<struct<order_id:string,user_id:string,policy_id:string,tmobile:string>>"
-)
+IMAGE_FIELDS = "order_id:string,user_id:string,policy_id:string,tmobile:string"
+ORDER_FIELDS = f"type:string,data:array<struct<{IMAGE_FIELDS}>>"
 # Envelope fields the change counter reads.
 COUNT_FIELDS = "database:string"
 # The whole envelope, row images as maps from column name to text.
@@ -28,17 +24,6 @@ FULL_FIELDS = "database:string,table:string,type:string,data:array<map<string,st
 REJECT_REASONS = ("not_object", "no_type", "delete", "no_image", "incomplete")
 
 
-def decode(df: DataFrame, fields: str, value_col: str = "value", name: str = "env") -> DataFrame:
-    """Add struct column ``name`` holding the envelope fields of ``value_col``.
-
-    ``fields`` is a field list in ``name:type`` form.  The struct is null when
-    the text is not exactly one JSON object (white space around it allowed).
-    """
-    parsed = parse_marked(F.col(value_col), fields)
-    generated = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
-    return generated.withColumn(name, single_object(F.col("_parsed"), F.col(value_col))).drop("_parsed")
-
-
 def images_or_null(images: Column) -> Column:
     """Row images when every element is an object; null for any null element."""
     return F.when(~F.exists(images, lambda x: x.isNull()), images)
@@ -72,20 +57,18 @@ def order_reject_reason(env: Column, phone_length: int = PHONE_LENGTH) -> Column
     )
 
 
-def _with_first_image(env: Column, value: Column) -> Column:
-    """Read the first row image by itself where a later element of ``data`` is no object."""
-    fields = ("order_id", "user_id", "policy_id", "tmobile")
-    image = F.struct(*(F.get_json_object(value, f"$.data[0].{name}").alias(name) for name in fields))
-    mixed = env.isNotNull() & env.data.isNull() & value.rlike(r'"data"\s*:\s*\[\s*\{')
-    return F.when(mixed, env.withField("data", F.array(image))).otherwise(env)
+def _first_image() -> str:
+    """The first row image, read by itself where the reader gave up ``data``, as a later element is no object."""
+    text = f"get({object_sql('value', 'data:array<string>')}.data, 0)"
+    found = f"get(transform(array({text}), text -> {object_sql('text', IMAGE_FIELDS)}), 0)"
+    return f"if(_env is not null and _env.data is null, array({found}), _env.data)"
 
 
 def classify_order_records(records: DataFrame, phone_length: int = PHONE_LENGTH) -> DataFrame:
     """Add ``env`` (decoded with ``ORDER_FIELDS``), ``reason`` and ``kept`` to broker records."""
-    decoded = decode(records, ORDER_FIELDS)
-    others = [c for c in decoded.columns if c != "env"]
-    whole = F.struct(_with_first_image(F.col("env"), F.col("value")).alias("env"))
-    decoded = decoded.select(*others, F.inline(F.array(whole)))
+    decoded = json_fields(records, ORDER_FIELDS, name="_env")
+    data = F.expr(_first_image())
+    decoded = once(decoded, env=F.when(F.col("_env").isNotNull(), F.struct("_env.type", data.alias("data")))).drop("_env")
     reason = order_reject_reason(F.col("env"), phone_length)
     return decoded.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull())
 
@@ -96,7 +79,7 @@ def decoded_envelopes(records: DataFrame) -> DataFrame:
     ``images`` is null unless ``data`` is an array whose elements are all
     objects.  Records that are not one JSON object give no row.
     """
-    decoded = decode(records, FULL_FIELDS)
+    decoded = json_fields(records, FULL_FIELDS)
     return decoded.where(F.col("env").isNotNull()).select(
         "topic",
         "kafka_partition",

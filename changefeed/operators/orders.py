@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.clock import window_end_text
+from changefeed.functions.json import json_fields
 from changefeed.operators.envelope import (
     ORDER_FIELDS,
     classify_order_records,
-    decode,
     images_or_null,
     is_complete_image,
     is_delete,
@@ -87,7 +87,7 @@ def complete_order_images(
     A record qualifies when it is one object with a type other than DELETE and
     ``data`` is a non-empty array of objects; each complete image then gives a row.
     """
-    decoded = decode(records, ORDER_FIELDS)
+    decoded = json_fields(records, ORDER_FIELDS)
     images = images_or_null(F.col("env.data"))
     qualified = decoded.where(
         F.col("env").isNotNull()

@@ -124,4 +124,4 @@ def change_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decoded_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source database, table, change type and row images of each JSON-object record."""
-    return distinct_records(decode_all(read_binlog(spark, tables_dir)))
+    return decode_all(distinct_records(read_binlog(spark, tables_dir)))
