@@ -102,11 +102,29 @@ def object_sql(value: str, fields: str) -> str:
     return _let("found", _let("parsed", _parse(value, value, f"struct<{fields},_end:string>"), first), _as_written("found", value, fields))
 
 
+def elements_sql(value: str, field: str) -> str:
+    """SQL text for the elements of the array ``field`` of the object ``value``, as text; strings give null.
+
+    For arrays that the reader gives up as one of their elements has another type.
+    """
+    marked = rf"""regexp_replace({value}, r'{_NEXT_STRING}', r'$1"\\"$2')"""
+    plain, kinds = (f"{object_sql(text, f'{field}:array<string>')}.{field}" for text in (value, marked))
+    strings = _let("kinds", kinds, """transform(plain, (e, i) -> if(startswith(get(kinds, i), '"'), null, e))""")
+    return _let("plain", plain, strings)
+
+
 def once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a one-row generator, so that Catalyst can't copy them into each of their uses."""
     return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
+def last_values(fields: Column) -> Column:
+    """A map of a JSON object with the last value only of each repeated key."""
+    keys = F.map_keys(fields)
+    last = F.filter(F.map_entries(fields), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(fields)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(fields)
+
+
 def json_fields(df: DataFrame, fields: str, value_col: str = "value", name: str = "env") -> DataFrame:
     """Add struct column ``name`` with what :func:`object_sql` reads, at the price of a single parse for most rows."""
     kind = DataType.fromDDL(f"struct<{fields}>")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.json import json_fields, object_sql, once
+from changefeed.functions.json import elements_sql, json_fields, last_values, object_sql, once
 from changefeed.settings import PHONE_LENGTH
 
 # Envelope fields the order path reads; row images keep only the order columns.
@@ -59,8 +59,7 @@ def order_reject_reason(env: Column, phone_length: int = PHONE_LENGTH) -> Column
 
 def _first_image() -> str:
     """The first row image, read by itself where the reader gave up ``data``, as a later element is no object."""
-    text = f"get({object_sql('value', 'data:array<string>')}.data, 0)"
-    found = f"get(transform(array({text}), text -> {object_sql('text', IMAGE_FIELDS)}), 0)"
+    found = f"get(transform(array(get({elements_sql('value', 'data')}, 0)), text -> {object_sql('text', IMAGE_FIELDS)}), 0)"
     return f"if(_env is not null and _env.data is null, array({found}), _env.data)"
 
 
@@ -88,5 +87,5 @@ def decoded_envelopes(records: DataFrame) -> DataFrame:
         F.col("env.database").alias("database"),
         F.col("env.table").alias("table_name"),
         F.col("env.type").alias("change_type"),
-        images_or_null(F.col("env.data")).alias("images"),
+        F.transform(images_or_null(F.col("env.data")), last_values).alias("images"),
     )
