@@ -18,7 +18,7 @@ from changefeed.settings import BUSINESS_UTC_OFFSET, COUNT_WINDOW_SECONDS, PHONE
 from changefeed.sources.tables import distinct_records
 
 
-def kept_orders(
+def order_columns(
     classified: DataFrame,
     *,
     window_seconds: int = COUNT_WINDOW_SECONDS,
@@ -28,14 +28,14 @@ def kept_orders(
     """Kept records of :func:`classify_order_records` projected to the order columns.
 
     Columns ``topic, kafka_partition, kafka_offset, broker_ts, orderID, userID,
-    policyID, tmobile, create_time``, without redelivered copies.  Only the
+    policyID, tmobile, create_time``, one row for each record.  Only the
     first row image is read; ``tmobile`` holds the phone's first
     ``prefix_length`` characters and ``create_time`` the end of the record's
     ``window_seconds`` window of broker time at ``utc_offset``: the moment the
     order is released to the dashboard.
     """
     image = F.get(F.col("env.data"), 0)
-    kept = classified.where(F.col("kept")).select(
+    return classified.where(F.col("kept")).select(
         "topic",
         "kafka_partition",
         "kafka_offset",
@@ -46,7 +46,6 @@ def kept_orders(
         F.substring(image.tmobile, 1, prefix_length).alias("tmobile"),
         window_end_text(F.col("broker_ts"), window_seconds, utc_offset).alias("create_time"),
     )
-    return distinct_records(kept)
 
 
 def complete_orders(
@@ -63,11 +62,11 @@ def complete_orders(
     ``records`` are broker records of the order topic (topic, kafka_partition,
     kafka_offset, broker_ts, value), redelivered copies allowed.  With
     ``keep_record_key`` the record key and broker_ts are kept for callers
-    that order or batch the rows.  See :func:`kept_orders`.
+    that order or batch the rows.  See :func:`order_columns`.
     """
     classified = classify_order_records(records, phone_length)
-    kept = kept_orders(
-        classified, window_seconds=window_seconds, utc_offset=utc_offset, prefix_length=prefix_length
+    kept = distinct_records(
+        order_columns(classified, window_seconds=window_seconds, utc_offset=utc_offset, prefix_length=prefix_length)
     )
     if keep_record_key:
         return kept

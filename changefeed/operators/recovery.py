@@ -9,13 +9,15 @@ must archive, where counting resumes and what the hash holds after a write.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from changefeed.operators.counts import counts_on_date, merge_counts
-from changefeed.settings import DIVISION, SHOWN_KEYS
+from changefeed.settings import COUNT_WINDOW_SECONDS, DIVISION, LIVE_HASH_KEY, SHOWN_KEYS
 
 
 def snapshot_day(saves: DataFrame) -> DataFrame:
@@ -117,3 +119,44 @@ def seeded_running_counts(running: DataFrame, rows: DataFrame) -> DataFrame:
         "databasename",
         (F.col("count") + F.coalesce("seed", F.lit(0))).cast("bigint").alias("count"),
     )
+
+
+def hash_versions(
+    counts: DataFrame,
+    seed: DataFrame,
+    since: dt.datetime | None = None,
+    hash_key: str = LIVE_HASH_KEY,
+    shown_keys: Sequence[str] = SHOWN_KEYS,
+    window_seconds: int = COUNT_WINDOW_SECONDS,
+) -> DataFrame:
+    """The counter hash as it stands at the end of every non-empty window: ``saved_at, hash_key, field, value``.
+
+    ``counts`` holds ``date, window_start, databasename, count``, in any number of
+    rows for a window and key; ``seed`` holds ``date, databasename, count`` of the
+    saved hash that counting began from.  A version has the fields of the shown
+    keys, of the seed and of every key counted so far, each with its running
+    count of the window's date.  With ``since``, only windows from there on.
+    """
+    # One entry for each database.
+    first = {row.databasename: row.first for row in counts.groupBy("databasename").agg(F.min("window_start").alias("first")).collect()}
+    seeds = {(row.date, row.databasename): row["count"] for row in seed.collect()}
+    first |= dict.fromkeys([*shown_keys, *(key for _, key in seeds)], dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+    known = F.array(*(F.struct(F.lit(key).alias("databasename"), F.lit(at).alias("first")) for key, at in first.items()))
+
+    days = counts if since is None else counts.join(counts.where(F.col("window_start") >= since).select("date").distinct(), "date", "left_semi")
+    here = days.groupBy("date", "window_start", "databasename").agg(F.sum("count").alias("n"))
+    grid = here.select("date", "window_start").distinct().select("date", "window_start", F.inline(known)).where("first <= window_start")
+    day = Window.partitionBy("date", "databasename").orderBy("window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    saved = counts.sparkSession.createDataFrame([(*key, n) for key, n in seeds.items()], "date date, databasename string, saved bigint")
+    running = (
+        grid.join(here, ["date", "window_start", "databasename"], "left")
+        .withColumn("n", F.coalesce(F.sum("n").over(day), F.lit(0)))
+        .join(saved, ["date", "databasename"], "left")
+        .select("date", "window_start", F.col("databasename").alias("field"), (F.col("n") + F.coalesce("saved", F.lit(0))).cast("string").alias("value"))
+    )
+    dates = here.select("date", "window_start", F.lit("date").alias("field"), F.date_format("date", "yyyy-MM-dd").alias("value")).distinct()
+    versions = running.unionByName(dates)
+    if since is not None:
+        versions = versions.where(F.col("window_start") >= since)
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(window_seconds))
+    return versions.select(end.alias("saved_at"), F.lit(hash_key).alias("hash_key"), "field", "value")

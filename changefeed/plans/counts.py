@@ -21,7 +21,7 @@ from changefeed.settings import (
     SHOWN_KEYS,
     SOURCE_TAG,
 )
-from changefeed.sources.commits import resume_positions
+from changefeed.sources.commits import split_at_commits
 from changefeed.sources.tables import read_binlog, read_table
 
 
@@ -162,11 +162,7 @@ def day_totals_after_restart(
     group_id: str = COUNT_GROUP,
 ) -> DataFrame:
     """Totals per (date, key) of the messages the counter had not consumed when it stopped."""
-    positions = resume_positions(read_table(spark, tables_dir, "consumer_commits"), group_id, topics)
-    records = read_binlog(spark, tables_dir, topics)
-    # One row for each topic partition, so broadcasting it keeps the log's text where it is.
-    resumed = records.join(F.broadcast(positions), ["topic", "kafka_partition"], "inner").where(
-        F.col("kafka_offset") >= F.col("position")
-    )
-    keyed = ops.countable_messages(resumed.drop("position"))
+    commits = read_table(spark, tables_dir, "consumer_commits")
+    _, resumed = split_at_commits(read_binlog(spark, tables_dir, topics), commits, group_id, topics)
+    keyed = ops.countable_messages(resumed)
     return ops.day_counts(keyed).select("date", "databasename", "count")

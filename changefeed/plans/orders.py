@@ -15,7 +15,7 @@ from changefeed.settings import (
     ORDER_TOPIC,
     SOURCE_TAG,
 )
-from changefeed.sources.commits import resume_positions
+from changefeed.sources.commits import split_at_commits
 from changefeed.sources.dimension import read_phone_regions
 from changefeed.sources.tables import distinct_records, read_binlog, read_table
 
@@ -105,13 +105,9 @@ def order_locations_after_restart(
     A partition the group never committed contributes nothing, as a first
     start reads from the newest offset.
     """
-    positions = resume_positions(read_table(spark, tables_dir, "consumer_commits"), group_id, [topic])
-    records = read_binlog(spark, tables_dir, [topic])
-    # One row for each topic partition, so broadcasting it keeps the log's text where it is.
-    resumed = records.join(F.broadcast(positions), ["topic", "kafka_partition"], "inner").where(
-        F.col("kafka_offset") >= F.col("position")
-    )
-    return order_locations(spark, tables_dir, topic, records=resumed.drop("position"))
+    commits = read_table(spark, tables_dir, "consumer_commits")
+    _, resumed = split_at_commits(read_binlog(spark, tables_dir, [topic]), commits, group_id, [topic])
+    return order_locations(spark, tables_dir, topic, records=resumed)
 
 
 def change_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,3 +21,15 @@ def resume_positions(commits: DataFrame, group_id: str, topics=None) -> DataFram
     return rows.groupBy("topic", "kafka_partition").agg(
         F.max(F.struct("commit_ts", "committed_offset")).committed_offset.alias("position")
     )
+
+
+def split_at_commits(records: DataFrame, commits: DataFrame, group_id: str, topics=None) -> tuple[DataFrame, DataFrame]:
+    """Records that a group had processed when it stopped, and those that it resumes with.
+
+    ``records`` may be a stream.  A partition the group never committed is in
+    neither, as a first start reads from the newest offset.
+    """
+    # One row for each topic partition, so broadcasting it keeps the log's text where it is.
+    placed = records.join(F.broadcast(resume_positions(commits, group_id, topics)), ["topic", "kafka_partition"], "inner")
+    ahead = F.col("kafka_offset") >= F.col("position")
+    return placed.where(~ahead).drop("position"), placed.where(ahead).drop("position")

@@ -1,104 +1,86 @@
 """The live change counter and its midnight rollover.
 
-Two queries read the same keyed feed, each with its own checkpoint:
+Two queries read the same records, each with its own checkpoint:
 
-* the live counter keeps each business day's totals per key in Spark state
-  and, after every non-empty trigger, saves the latest day's totals as a new
-  version of the counter hash and publishes the day's counter message;
-* the rollover emits each business day once the watermark has passed its
-  end, archives its totals in the daily history where absent, saves a zeroed
-  hash dated the next day and publishes the reset message.
+* the live counter stores the counts of every 30-second window and, for each
+  window, saves the counter hash and publishes the counter message;
+* the rollover archives each business day once a message, or the clock, shows
+  that a later one has begun, saves a zeroed hash for the next day and
+  publishes the reset message.
 
-The saved snapshot seeds the totals once: on first start it is frozen beside
-the checkpoint and added on every trigger, so a restart never counts it twice.
+Records are never too late.  What a late one changes is written again: the
+versions of the hash from its window on, or the archived count of its day.  All
+saves bear the time they stand for, so a zeroed hash never hides newer counts.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changefeed.functions.clock import business_date, offset_seconds
+from changefeed.functions.clock import business_date, day_start_millis, window_start
 from changefeed.operators.counts import counter_column, keyed_messages
 from changefeed.operators.messages import counter_messages, reset_messages
+from changefeed.operators.recovery import hash_versions
+from changefeed.session import run_folder
 from changefeed.settings import (
     BUSINESS_UTC_OFFSET,
-    COUNT_PROJECT,
+    COUNT_GROUP,
     COUNT_TOPICS,
     COUNT_WINDOW_SECONDS,
     DIVISION,
-    KEY_PREFIX,
     LIVE_HASH_KEY,
     SHOWN_KEYS,
-    SOURCE_TAG,
 )
 from changefeed.sinks.feeds import ClientFactory, send_messages
-from changefeed.session import run_folder
-from changefeed.sinks.tables import insert_absent, read_batches, write_batch
+from changefeed.sinks.tables import commit_positions, committed_rows, read_batches, write_batch
+from changefeed.sources.commits import split_at_commits
 from changefeed.sources.snapshots import latest_saves, snapshot_rows
 from changefeed.sources.tables import read_table, table_path
-from changefeed.streaming.sources import replay_stream, without_redeliveries
+from changefeed.streaming.sources import CLOCK_TOPIC, distinct_arrivals, replay_stream
 
 SEED_SCHEMA = "date date, databasename string, count bigint"
+COUNTS_SCHEMA = "date date, window_start timestamp, databasename string, count bigint"
+HASH_SCHEMA = "saved_at timestamp, hash_key string, field string, value string"
+HISTORY_SCHEMA = "division int, databasename string, count bigint, date date"
 
 
 def freeze_seed(spark: SparkSession, seed: DataFrame | None, seed_dir: str) -> DataFrame:
     """The seed ``date, databasename, count`` stored beside the checkpoint, written on first start only."""
-    stored = read_batches(spark, seed_dir, "date date, databasename string, count bigint, batch_id int")
+    stored = read_batches(spark, seed_dir, f"{SEED_SCHEMA}, batch_id int")
     if stored is None:
         rows = seed if seed is not None else spark.createDataFrame([], SEED_SCHEMA)
         write_batch(rows.select("date", "databasename", "count"), seed_dir, 0)
-        stored = read_batches(spark, seed_dir)
+        stored = read_batches(spark, seed_dir, f"{SEED_SCHEMA}, batch_id int")
     return stored.drop("batch_id")
 
 
-def latest_totals(totals: DataFrame) -> DataFrame:
-    """The newest count of each business day and key, of those that triggers wrote."""
-    return totals.groupBy("date", "databasename").agg(F.max_by("count", "batch_id").alias("count"))
-
+def saved_seed(spark: SparkSession, tables_dir: str, hash_key: str = LIVE_HASH_KEY) -> DataFrame:
+    """Counters of the latest save of a hash, with its date."""
+    rows = snapshot_rows(latest_saves(read_table(spark, tables_dir, "counter_snapshots"), hash_key))
+    return rows.select("date", "databasename", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
-def _versions(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest saved hash: of both jobs, or of the live job before a batch."""
-    saved = read_batches(spark, os.path.join(out_dir, "snapshots"))
-    if saved is None:
-        return None
-    if before is not None:
-        saved = saved.where((F.col("job") != "live") | (F.col("batch_id") < before))
-    newest = saved.agg(F.max("saved_at").alias("saved_at"))
-    return saved.join(F.broadcast(newest), "saved_at", "left_semi")
 
+def published_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``date, databasename, count`` of all messages that the live counter has counted."""
+    return committed_rows(spark, out_dir, "window_counts", COUNTS_SCHEMA).groupBy("date", "databasename").agg(F.sum("count").alias("count"))
 
-def _day_hash(spark: SparkSession, changed: DataFrame, seed: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """``date, databasename, count`` of the counter hash after a trigger.
 
-    The last saved hash, or the seed before any, with the changed counts put in.  Only the latest day
-    stays, so that each day begins anew.
-    """
-    saved = _versions(spark, out_dir, before=batch_id)
-    if saved is None:
-        old = seed
-    else:
-        day = saved.where("field = 'date'").select(F.to_date("value").alias("date"))
-        old = saved.where("field <> 'date'").select(F.col("field").alias("databasename"), F.col("value").cast("bigint").alias("count"))
-        old = old.join(F.broadcast(day), how="inner")
-    rows = old.select("date", "databasename", "count", F.lit(0).alias("turn")).unionByName(
-        changed.select("date", "databasename", "count", F.lit(1).alias("turn"))
-    )
-    latest = rows.agg(F.max("date").alias("date"))
-    return rows.join(F.broadcast(latest), "date").groupBy("date", "databasename").agg(F.max_by("count", "turn").alias("count"))
+def saved_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every version of the counter hash; where late records changed one, as it was saved last."""
+    saves = committed_rows(spark, out_dir, "snapshots", HASH_SCHEMA)
+    return saves.groupBy("saved_at", "hash_key", "field").agg(F.max_by("value", F.struct("run", "batch_id")).alias("value"))
 
 
-def _hash_rows(day: DataFrame, hash_key: str) -> DataFrame:
-    """Fields of the counter hash: ``date`` plus every key."""
-    counters = day.select(F.col("databasename").alias("field"), F.col("count").cast("string").alias("value"))
-    date_row = day.select(F.lit("date").alias("field"), F.date_format("date", "yyyy-MM-dd").alias("value")).distinct()
-    return counters.unionByName(date_row).select(
-        F.current_timestamp().alias("saved_at"), F.lit(hash_key).alias("hash_key"), "field", "value"
-    )
+def _wide(versions: DataFrame, shown_keys: Sequence[str], window_seconds: int) -> DataFrame:
+    shown = [F.max(F.when(F.col("field") == key, F.col("value"))).cast("bigint").alias(counter_column(key)) for key in shown_keys]
+    day = F.max(F.when(F.col("field") == "date", F.col("value"))).cast("date").alias("date")
+    start = (F.col("saved_at") - F.make_dt_interval(secs=F.lit(window_seconds))).alias("window_start")
+    return versions.groupBy("saved_at").agg(day, *shown).select("*", start)
 
 
 def start_change_count(
@@ -107,198 +89,180 @@ def start_change_count(
     checkpoint_dir: str,
     *,
     seed: DataFrame,
+    run: int = 0,
+    group_id: str = COUNT_GROUP,
     topics: Sequence[str] = COUNT_TOPICS,
     shown_keys: Sequence[str] = SHOWN_KEYS,
     hash_key: str = LIVE_HASH_KEY,
-    key_prefix: str = KEY_PREFIX,
-    utc_offset: str = BUSINESS_UTC_OFFSET,
+    window_seconds: int = COUNT_WINDOW_SECONDS,
     feed: ClientFactory | None = None,
-    project: str = COUNT_PROJECT,
-    source: str = SOURCE_TAG,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the live counter; totals go to ``<out_dir>/totals``, hash versions to ``<out_dir>/snapshots``.
-
-    The state holds one row per (business day, key).  A trigger writes the
-    totals that it changed (see :func:`latest_totals`), saves the whole hash of
-    the latest day and publishes it; one without messages does nothing.
-    ``seed`` rows (``date, databasename, count``) continue the totals of their
-    own day and key, and stay in the hash without new messages; see
-    :func:`freeze_seed`.
+    """Start the live counter over records without redelivered copies.
+
+    Under ``out_dir``, each batch writes ``window_counts``, the hash's versions
+    (``snapshots``), the dashboard's ``counter_messages`` and, at its end, the
+    positions that it has reached (``consumer_commits``).  A job that starts anew
+    from these positions, with an empty checkpoint, takes the next number as
+    ``run``.  ``seed`` continues the counts of its own date; see :func:`freeze_seed`.
     """
-    keyed = keyed_messages(
-        records.where(F.col("topic").isin(list(topics))), key_prefix=key_prefix, utc_offset=utc_offset
-    )
-    totals = keyed.groupBy("date", "databasename").agg(F.count(F.lit(1)).alias("count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seeds = seed.select("date", "databasename", F.col("count").alias("seed"))
-        total = (F.col("count") + F.coalesce("seed", F.lit(0))).cast("bigint").alias("count")
-        changed = batch.join(seeds, ["date", "databasename"], "left").select("date", "databasename", total).persist()
-        try:
-            if changed.isEmpty():
-                return
-            write_batch(changed, os.path.join(out_dir, "totals"), batch_id)
-            day = _day_hash(batch.sparkSession, changed, seed, out_dir, batch_id).persist()
-            write_batch(_hash_rows(day, hash_key), os.path.join(out_dir, "snapshots", "job=live"), batch_id)
+        spark = batch.sparkSession
+        start = window_start(F.col("broker_ts"), window_seconds).alias("window_start")
+        counts = keyed_messages(batch).groupBy("date", start, "databasename").agg(F.count(F.lit(1)).alias("count"))
+        write_batch(counts, f"{out_dir}/window_counts/run={run}", batch_id)
+        here = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out_dir}/window_counts/run={run}/batch_id={batch_id}")
+        since = here.agg(F.min("window_start")).first()[0]
+        if since is not None:
+            earlier = committed_rows(spark, out_dir, "window_counts", COUNTS_SCHEMA).where((F.col("run") < run) | (F.col("batch_id") < batch_id))
+            counts = earlier.select(here.columns).unionByName(here)
+            versions = hash_versions(counts, seed, since, hash_key, shown_keys, window_seconds)
+            write_batch(versions, f"{out_dir}/snapshots/run={run}", batch_id)
+            saved = spark.read.schema(HASH_SCHEMA).parquet(f"{out_dir}/snapshots/run={run}/batch_id={batch_id}")
+            messages = counter_messages(_wide(saved, shown_keys, window_seconds), shown_keys, window_seconds).orderBy("window_start")
+            write_batch(messages, f"{out_dir}/counter_messages/run={run}", batch_id)
             if feed is not None:
-                shown = [
-                    F.coalesce(F.sum(F.when(F.col("databasename") == k, F.col("count"))), F.lit(0)).cast("bigint").alias(counter_column(k))
-                    for k in shown_keys
-                ]
-                wide = day.groupBy("date").agg(*shown).withColumn("window_start", F.current_timestamp())
-                send_messages(counter_messages(wide, shown_keys, 0, project, source), feed)
-            day.unpersist()
-        finally:
-            changed.unpersist()
+                send_messages(messages, feed)
+        commit_positions(batch, out_dir, run, batch_id, group_id)
 
     return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        records.where(F.col("topic").isin(list(topics)))
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(**(trigger or {"processingTime": f"{COUNT_WINDOW_SECONDS} seconds"}))
+        .trigger(**(trigger or {"processingTime": f"{window_seconds} seconds"}))
         .start()
     )
 
 
+def archived_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``division, databasename, count, date`` that the rollover has added to the daily history."""
+    changes = committed_rows(spark, out_dir, "daily_count_history", HISTORY_SCHEMA)
+    sums = changes.groupBy("division", "databasename", "date").agg(F.sum("count").cast("bigint").alias("count"))
+    return sums.select("division", "databasename", "count", "date")
+
+
+def _closed_totals(counts: DataFrame, shown_keys: Sequence[str]) -> DataFrame:
+    zeros = counts.select("date").distinct().select("date", F.explode(F.lit(list(shown_keys))).alias("databasename"), F.lit(0).cast("bigint").alias("count"))
+    return counts.select("date", "databasename", "count").unionByName(zeros).groupBy("date", "databasename").agg(F.sum("count").alias("total"))
+
+
 def start_day_close(
     records: DataFrame,
-    history_dir: str,
+    history: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     *,
-    seed: DataFrame | None = None,
     topics: Sequence[str] = COUNT_TOPICS,
     shown_keys: Sequence[str] = SHOWN_KEYS,
     division: int = DIVISION,
     hash_key: str = LIVE_HASH_KEY,
     utc_offset: str = BUSINESS_UTC_OFFSET,
     feed: ClientFactory | None = None,
-    project: str = COUNT_PROJECT,
-    source: str = SOURCE_TAG,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the midnight rollover: archive closed days where absent, zero the hash, announce the reset.
-
-    ``records`` carry a watermark on ``broker_ts`` (see
-    :func:`~changefeed.streaming.sources.without_redeliveries`).  A day closes
-    when the watermark passes its end, so the watermark delay is how long a
-    day stays open for late records; records later than that are left out of
-    the archive.  ``seed`` counts belong to their day's total.  The hash is
-    zeroed, and the reset announced, only while the next day has no counts.  Days are windows of one day starting at midnight at
-    ``utc_offset``.
+    """Start the midnight rollover over records without redelivered copies.
+
+    ``history`` is the daily history as it was before; its rows win.  What the job
+    adds goes to ``<out_dir>/daily_count_history`` as changes that
+    :func:`archived_rows` sums, so late records still reach the count of their day.
+    Records of :func:`~changefeed.streaming.sources.with_clock` close a day in time
+    when the feed is quiet.
     """
-    day_start = f"{(-offset_seconds(utc_offset)) % 86_400} seconds"
-    keyed = keyed_messages(records.where(F.col("topic").isin(list(topics))), utc_offset=utc_offset)
-    per_day = (
-        keyed.groupBy(F.window("broker_ts", "1 day", "1 day", day_start).alias("day"), "databasename")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    group_id = "day-close"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(
-            business_date(F.col("day.start"), utc_offset).alias("date"), "databasename", "count"
-        ).persist()
-        try:
-            days = closed.select(F.col("date").alias("closed_date")).distinct()
-            zeros = days.select(
-                F.col("closed_date").alias("date"),
-                F.explode(F.array(*[F.lit(k) for k in shown_keys])).alias("databasename"),
-                F.lit(0).cast("bigint").alias("count"),
-            )
-            counted = closed.unionByName(zeros)
-            if seed is not None:
-                earlier = seed.join(days, F.col("date") == F.col("closed_date"), "left_semi")
-                counted = counted.unionByName(earlier.select("date", "databasename", "count"))
-            archive = (
-                counted
-                .groupBy("date", "databasename")
-                .agg(F.sum("count").cast("bigint").alias("count"))
-                .select(F.lit(division).cast("int").alias("division"), "databasename", "count", "date")
-            )
-            insert_absent(archive.sparkSession, archive, history_dir, ["division", "databasename", "date"], batch_id)
-            next_day = days.agg(F.max("closed_date").alias("d")).where(F.col("d").isNotNull())
-            saved = _versions(batch.sparkSession, out_dir)
-            if saved is not None:
-                begun = saved.where("field = 'date'").select(F.to_date("value").alias("begun"))
-                next_day = next_day.join(F.broadcast(begun), F.col("begun") > F.col("d"), "left_anti")
-            if next_day.isEmpty():
-                return
-            zeroed = next_day.select(
-                F.current_timestamp().alias("saved_at"),
-                F.lit(hash_key).alias("hash_key"),
-                F.explode(
-                    F.array(
-                        F.struct(F.lit("date").alias("field"), F.date_format(F.date_add("d", 1), "yyyy-MM-dd").alias("value")),
-                        *[F.struct(F.lit(k).alias("field"), F.lit("0").alias("value")) for k in shown_keys],
-                    )
-                ).alias("f"),
-            ).select("saved_at", "hash_key", "f.field", "f.value")
-            write_batch(zeroed, os.path.join(out_dir, "snapshots", "job=close"), batch_id)
-            if feed is not None:
-                send_messages(reset_messages(days, shown_keys, utc_offset, project, source), feed)
-        finally:
-            closed.unpersist()
+        spark = batch.sparkSession
+        days = keyed_messages(batch.where(F.col("topic") != CLOCK_TOPIC), utc_offset=utc_offset)
+        write_batch(days.groupBy("date", "databasename").agg(F.count(F.lit(1)).alias("count")), f"{out_dir}/day_counts/run=0", batch_id)
+        here = spark.read.schema(SEED_SCHEMA).parquet(f"{out_dir}/day_counts/run=0/batch_id={batch_id}")
+        clock = batch.where(F.col("topic") == CLOCK_TOPIC).select(business_date(F.col("broker_ts"), utc_offset).alias("date"))
+        write_batch(clock.unionByName(here.select("date")).agg(F.max("date").alias("date")), f"{out_dir}/days_reached/run=0", batch_id)
+
+        def so_far(name: str, schema: str) -> DataFrame:
+            return committed_rows(spark, out_dir, name, schema).where(F.col("batch_id") < batch_id)
+
+        before = so_far("days_reached", "date date").agg(F.max("date")).first()[0] or dt.date(1970, 1, 1)
+        reached = spark.read.schema("date date").parquet(f"{out_dir}/days_reached/run=0/batch_id={batch_id}").first()
+        reached = max(before, reached.date if reached and reached.date else before)
+        counts = so_far("day_counts", SEED_SCHEMA).select("date", "databasename", "count").unionByName(here)
+        new = F.col("date") >= F.lit(before)
+        late = here.where(~new).select("date").distinct()
+        closed = counts.where(F.col("date") < F.lit(reached))
+        closed = closed.where(new).unionByName(closed.join(late, "date", "left_semi"))
+
+        own = so_far("daily_count_history", HISTORY_SCHEMA).groupBy("date", "databasename").agg(F.sum("count").alias("archived"))
+        existing = history.where(F.col("division") == division).select("date", "databasename")
+        changes = _closed_totals(closed, shown_keys).join(existing, ["date", "databasename"], "left_anti").join(own, ["date", "databasename"], "left")
+        changes = changes.where("archived is null or archived != total").select(
+            F.lit(division).alias("division"), "databasename", (F.col("total") - F.coalesce("archived", F.lit(0))).alias("count"), "date"
+        )
+        write_batch(changes, f"{out_dir}/daily_count_history/run=0", batch_id)
+
+        ended = closed.where(new)
+        midnight = F.timestamp_millis(day_start_millis(F.date_add("date", 1), utc_offset)).alias("saved_at")
+        zeros = _closed_totals(ended, shown_keys).select(midnight, F.col("databasename").alias("field"), F.lit("0").alias("value"))
+        next_day = F.date_format(F.date_add("date", 1), "yyyy-MM-dd").alias("value")
+        dates = ended.select("date").distinct().select(midnight, F.lit("date").alias("field"), next_day)
+        write_batch(zeros.unionByName(dates).withColumn("hash_key", F.lit(hash_key)), f"{out_dir}/snapshots/run=0", batch_id)
+        resets = reset_messages(ended.select(F.col("date").alias("closed_date")).distinct(), shown_keys, utc_offset)
+        write_batch(resets, f"{out_dir}/reset_messages/run=0", batch_id)
+        if feed is not None:
+            send_messages(resets, feed)
+        commit_positions(batch, out_dir, 0, batch_id, group_id)
 
     return (
-        per_day.writeStream.outputMode("append")
-        .foreachBatch(handle)
+        records.where(F.col("topic").isin([*topics, CLOCK_TOPIC]))
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{COUNT_WINDOW_SECONDS} seconds"}))
         .start()
     )
 
 
-def replay_change_count(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    hash_key: str = LIVE_HASH_KEY,
-    dedupe_delay: str = "3 days",
-    max_files_per_trigger: int | None = None,
-    feed: ClientFactory | None = None,
-) -> DataFrame:
-    """Run the live counter over the stored change log; return the final ``date, databasename, count``.
+def _replay(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return replay_stream(spark, table_path(tables_dir, "binlog_messages"), max_files_per_trigger)
 
-    The latest save of ``hash_key`` seeds the totals of its own date.
-    """
+
+def _count(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None, feed: ClientFactory | None) -> str:
+    """Run the live counter over the stored change log until it is consumed; return the folder of its tables."""
     folder = run_folder(spark, "change-count")
-    rows = snapshot_rows(latest_saves(read_table(spark, tables_dir, "counter_snapshots"), hash_key))
-    seed = freeze_seed(
-        spark,
-        rows.where(F.col("date").isNotNull()).select(
-            "date", "databasename", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
-        ),
-        f"{folder}/seed",
-    )
-    records = without_redeliveries(
-        replay_stream(spark, table_path(tables_dir, "binlog_messages"), max_files_per_trigger), dedupe_delay
-    )
-    query = start_change_count(
-        records, folder, f"{folder}/checkpoint", seed=seed, feed=feed, trigger={"availableNow": True}
-    )
-    query.awaitTermination()
-    return latest_totals(read_batches(spark, f"{folder}/totals"))
+    seed = freeze_seed(spark, saved_seed(spark, tables_dir), f"{folder}/seed")
+    records = distinct_arrivals(_replay(spark, tables_dir, max_files_per_trigger))
+    start_change_count(records, folder, f"{folder}/checkpoint", seed=seed, feed=feed, trigger={"availableNow": True}).awaitTermination()
+    return folder
 
 
-def replay_day_close(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    dedupe_delay: str = "0 seconds",
-    max_files_per_trigger: int | None = None,
-    feed: ClientFactory | None = None,
-) -> DataFrame:
+def replay_change_count(spark: SparkSession, tables_dir: str, *, max_files_per_trigger: int | None = None, feed: ClientFactory | None = None) -> DataFrame:
+    """Run the live counter over the stored change log; return the final ``date, databasename, count``."""
+    return published_totals(spark, _count(spark, tables_dir, max_files_per_trigger, feed))
+
+
+def replay_hash_versions(spark: SparkSession, tables_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the live counter over the stored change log; return every version of the counter hash that it saved."""
+    return saved_versions(spark, _count(spark, tables_dir, max_files_per_trigger, None))
+
+
+def replay_change_count_restart(spark: SparkSession, tables_dir: str, *, group_id: str = COUNT_GROUP) -> DataFrame:
+    """Run the live counter up to the group's committed positions, and a new one from there on.
+
+    Returns ``date, databasename, count`` of the messages that only the second one
+    counted.  Both publish to the same tables, where each message counts once.
+    """
+    folder = run_folder(spark, "change-count-restart")
+    seed = freeze_seed(spark, saved_seed(spark, tables_dir), f"{folder}/seed")
+    commits = read_table(spark, tables_dir, "consumer_commits")
+    for run, records in enumerate(split_at_commits(_replay(spark, tables_dir, None), commits, group_id, COUNT_TOPICS)):
+        checkpoint = f"{folder}/checkpoint-{run}"
+        start_change_count(distinct_arrivals(records), folder, checkpoint, seed=seed, run=run, trigger={"availableNow": True}).awaitTermination()
+    counts = committed_rows(spark, folder, "window_counts", COUNTS_SCHEMA).where("run = 1")
+    return counts.groupBy("date", "databasename").agg(F.sum("count").alias("count"))
+
+
+def replay_day_close(spark: SparkSession, tables_dir: str, *, max_files_per_trigger: int | None = None, feed: ClientFactory | None = None) -> DataFrame:
     """Run the rollover over the stored change log; return the rows it added to the daily history."""
     folder = run_folder(spark, "day-close")
-    history_dir = f"{folder}/daily_count_history"
-    write_batch(read_table(spark, tables_dir, "daily_count_history"), history_dir, -1)
-    records = without_redeliveries(
-        replay_stream(spark, table_path(tables_dir, "binlog_messages"), max_files_per_trigger), dedupe_delay
-    )
-    query = start_day_close(
-        records, history_dir, folder, f"{folder}/checkpoint", feed=feed, trigger={"availableNow": True}
-    )
-    query.awaitTermination()
-    history = read_batches(spark, history_dir)
-    return history.where(F.col("batch_id") >= 0).select("division", "databasename", "count", "date")
+    records = distinct_arrivals(_replay(spark, tables_dir, max_files_per_trigger))
+    history = read_table(spark, tables_dir, "daily_count_history")
+    start_day_close(records, history, folder, f"{folder}/checkpoint", feed=feed, trigger={"availableNow": True}).awaitTermination()
+    return archived_rows(spark, folder)

@@ -9,7 +9,6 @@ the same bursts as their ``create_time``.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.operators.envelope import classify_order_records
 from changefeed.operators.messages import order_messages
-from changefeed.operators.orders import kept_orders, locate, located_rows
+from changefeed.operators.orders import locate, located_rows, order_columns
 from changefeed.session import run_folder
-from changefeed.settings import COUNT_WINDOW_SECONDS, ORDER_PROJECT, ORDER_TOPIC, SOURCE_TAG
+from changefeed.settings import COUNT_WINDOW_SECONDS, ORDER_GROUP, ORDER_PROJECT, ORDER_TOPIC, SOURCE_TAG
 from changefeed.sinks.feeds import ClientFactory, send_messages
-from changefeed.sinks.tables import read_table_rows, write_batch
+from changefeed.sinks.tables import commit_positions, committed_rows, write_batch
+from changefeed.sources.commits import split_at_commits
 from changefeed.sources.dimension import read_phone_regions
-from changefeed.sources.tables import distinct_records, table_path
+from changefeed.sources.tables import read_table, table_path
 from changefeed.streaming.sources import distinct_arrivals, replay_stream
 
 LOCATION_SCHEMA = "order_id string, policy_id string, province string, city string, create_time string"
@@ -45,6 +45,8 @@ def start_order_location(
     out_dir: str,
     checkpoint_dir: str,
     *,
+    run: int = 0,
+    group_id: str = ORDER_GROUP,
     topic: str = ORDER_TOPIC,
     feed: ClientFactory | None = None,
     console: bool = False,
@@ -52,12 +54,14 @@ def start_order_location(
     source: str = SOURCE_TAG,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the job over a stream of broker records; returns the running query.
+    """Start the job over records without redelivered copies; returns the running query.
 
-    Writes ``<out_dir>/t_order_location``, ``<out_dir>/quarantine`` and the
-    dashboard's messages in ``<out_dir>/order_messages``; ``feed`` also sends them.
+    Under ``out_dir``, each batch writes ``t_order_location``, ``quarantine``, the
+    dashboard's ``order_messages`` and, at its end, the positions that it has
+    reached (``consumer_commits``).  ``feed`` also sends the messages.  A job that
+    starts anew from these positions, with an empty checkpoint, takes the next
+    number as ``run``; :func:`located_orders` reads the rows of all runs.
     """
-    orders = records.where(F.col("topic") == topic)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify_order_records(batch).persist()
@@ -65,11 +69,11 @@ def start_order_location(
             rejected = classified.where(~F.col("kept")).select(
                 "topic", "kafka_partition", "kafka_offset", "broker_ts", "reason", "value"
             )
-            write_batch(distinct_records(rejected), os.path.join(out_dir, "quarantine"), batch_id)
-            located = located_rows(locate(kept_orders(classified), regions)).persist()
-            write_batch(located, os.path.join(out_dir, "t_order_location"), batch_id)
+            write_batch(rejected, f"{out_dir}/quarantine/run={run}", batch_id)
+            located = located_rows(locate(order_columns(classified), regions)).persist()
+            write_batch(located, f"{out_dir}/t_order_location/run={run}", batch_id)
             messages = order_messages(located, project, source)
-            write_batch(messages, os.path.join(out_dir, "order_messages"), batch_id)
+            write_batch(messages, f"{out_dir}/order_messages/run={run}", batch_id)
             if feed is not None:
                 send_messages(messages, feed)
             if console:
@@ -77,15 +81,22 @@ def start_order_location(
             located.unpersist()
         finally:
             classified.unpersist()
+        commit_positions(batch, out_dir, run, batch_id, group_id)
 
     return (
-        orders.writeStream.foreachBatch(handle)
+        records.where(F.col("topic") == topic)
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{COUNT_WINDOW_SECONDS} seconds"}))
         .start()
     )
 
 
+def located_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The job's ``t_order_location``, without what a batch wrote before it failed."""
+    return committed_rows(spark, out_dir, "t_order_location", LOCATION_SCHEMA).drop("run", "batch_id")
+
+
 def _replay(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None, feed: ClientFactory | None) -> str:
     """Run the job over the stored change log until it is consumed; return the folder of its tables."""
     folder = run_folder(spark, "order-location")
@@ -96,18 +107,13 @@ def _replay(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | N
         folder,
         f"{folder}/checkpoint",
         feed=feed,
+        console=True,
         trigger={"availableNow": True},
     )
     query.awaitTermination()
     return folder
 
 
-def _written(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """A table of the job; empty where the log had no records."""
-    rows = read_table_rows(spark, table_dir)
-    return spark.createDataFrame([], schema) if rows is None else rows
-
-
 def replay_order_location(
     spark: SparkSession,
     tables_dir: str,
@@ -115,9 +121,25 @@ def replay_order_location(
     max_files_per_trigger: int | None = None,
     feed: ClientFactory | None = None,
 ) -> DataFrame:
-    """Stream the stored change log through the job; return the ``t_order_location`` that it wrote."""
-    folder = _replay(spark, tables_dir, max_files_per_trigger, feed)
-    return _written(spark, f"{folder}/t_order_location", LOCATION_SCHEMA)
+    """Stream the stored change log through the job; return the ``t_order_location`` that it wrote.
+
+    The located rows are also printed, each by the task that found it.
+    """
+    return located_orders(spark, _replay(spark, tables_dir, max_files_per_trigger, feed))
+
+
+def replay_order_location_restart(spark: SparkSession, tables_dir: str, *, group_id: str = ORDER_GROUP) -> DataFrame:
+    """Run the job up to the group's committed positions, and a new one from there on.
+
+    Returns the rows that the second one appended to the ``t_order_location`` of both.
+    """
+    folder = run_folder(spark, "order-location-restart")
+    regions = read_phone_regions(spark, tables_dir)
+    log = replay_stream(spark, table_path(tables_dir, "binlog_messages"))
+    for run, records in enumerate(split_at_commits(log, read_table(spark, tables_dir, "consumer_commits"), group_id, [ORDER_TOPIC])):
+        checkpoint = f"{folder}/checkpoint-{run}"
+        start_order_location(distinct_arrivals(records), regions, folder, checkpoint, run=run, trigger={"availableNow": True}).awaitTermination()
+    return committed_rows(spark, folder, "t_order_location", LOCATION_SCHEMA).where("run = 1").drop("run", "batch_id")
 
 
 def replay_quarantine(
@@ -131,4 +153,4 @@ def replay_quarantine(
     Each has its first failing reason and its original text, so that it can be mended and sent again.
     """
     folder = _replay(spark, tables_dir, max_files_per_trigger, None)
-    return _written(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA).drop("broker_ts")
+    return committed_rows(spark, folder, "quarantine", QUARANTINE_SCHEMA).drop("run", "batch_id", "broker_ts")

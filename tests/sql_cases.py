@@ -1,9 +1,11 @@
 """Jobs paired with the reference SQL that states their result."""
 
 from changefeed.plans import counts, orders, recovery, reports, selection
-from changefeed.streaming import order_location
+from changefeed.streaming import change_count, cold_start, order_figures, order_location
 
 CASES = {
+    "order_figures": order_figures.replay_order_figures,
+    "hash_versions": change_count.replay_hash_versions,
     "orders_per_region_day": reports.orders_per_region_day,
     "missing_phone_regions": reports.missing_phone_regions,
     "late_records": reports.late_record_report,
@@ -31,3 +33,13 @@ CASES = {
     "messages_with_key": selection.messages_with_key,
     "messages_with_string_value": selection.messages_with_string_value,
 }
+
+# Live jobs whose result equals that of a batch plan above.
+LIVE_CASES = {
+    "located_orders": order_location.replay_order_location,
+    "located_orders_after_restart": order_location.replay_order_location_restart,
+    "day_totals": change_count.replay_change_count,
+    "day_totals_after_restart": change_count.replay_change_count_restart,
+    "closed_day_archive": change_count.replay_day_close,
+    "cold_start_counters": cold_start.replay_cold_start,
+}
