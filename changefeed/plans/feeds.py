@@ -1,35 +1,41 @@
 """Jobs that deliver dashboard messages to their endpoints.
 
-Each job renders its messages and sends them through a client factory, one
-client per partition.  Without a factory Spark writes the messages, one line
-each, to a new run folder under the session's shared checkpoint folder, and the
-job returns what was written; a retried task adds no line twice.
+Each job writes its messages to a new folder under the session's shared
+checkpoint folder, which keeps what was sent, and sends them from there through
+a client factory, one client per partition.  Without a factory it only writes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefeed.plans import orders
 from changefeed.plans.counts import counter_messages, reset_messages
-from changefeed.plans.orders import order_messages
 from changefeed.session import run_folder
 from changefeed.sinks.feeds import ClientFactory, http_poster, send_messages
 
 
-def _deliver(spark: SparkSession, messages: DataFrame, client_factory: ClientFactory | None, name: str):
-    if client_factory is not None:
-        send_messages(messages, client_factory)
-        return messages
+def _deliver(spark: SparkSession, messages: DataFrame, client_factory: ClientFactory | None, name: str) -> DataFrame:
     folder = run_folder(spark, name)
-    messages.select("message").write.text(folder)
-    return spark.read.text(folder).withColumnRenamed("value", "message")
+    messages.write.parquet(folder)
+    written = spark.read.schema(messages.schema).parquet(folder)
+    if client_factory is not None:
+        send_messages(written, client_factory)
+    return written
+
+
+def batched_order_feed(
+    spark: SparkSession, tables_dir: str, client_factory: ClientFactory | None = None
+) -> DataFrame:
+    """Push one message for each five seconds with located orders, which holds all of them."""
+    return _deliver(spark, orders.batched_order_feed(spark, tables_dir), client_factory, "batched-order-feed")
 
 
 def websocket_order_feed(
     spark: SparkSession, tables_dir: str, client_factory: ClientFactory | None = None
 ) -> DataFrame:
     """Push every order message to the order dashboard, one text frame per message."""
-    return _deliver(spark, order_messages(spark, tables_dir), client_factory, "order-feed")
+    return _deliver(spark, orders.order_messages(spark, tables_dir), client_factory, "order-feed")
 
 
 def websocket_counter_feed(
@@ -43,6 +49,6 @@ def websocket_counter_feed(
 
 
 def http_order_feed(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
-    """POST every order message to ``url`` as one UTF-8 JSON request; without a url, record the bodies."""
+    """POST every order message to ``url`` as one UTF-8 JSON request; without a url, only keep them."""
     factory = http_poster(url) if url else None
-    return _deliver(spark, order_messages(spark, tables_dir), factory, "http-order-feed")
+    return _deliver(spark, orders.order_messages(spark, tables_dir), factory, "http-order-feed")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changefeed.operators.envelope import classify_order_records, decoded_envelopes as decode_all
 from changefeed.operators.messages import batched_order_messages, order_messages as render_orders
 from changefeed.operators.orders import complete_order_images, complete_orders, locate, located_rows
+from changefeed.session import run_folder
 from changefeed.settings import (
     BATCH_WINDOW_SECONDS,
     ORDER_GROUP,
@@ -111,11 +112,18 @@ def order_locations_after_restart(
 
 
 def change_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every topic, kept for the order path or rejected with its first failing reason."""
-    classified = classify_order_records(read_binlog(spark, tables_dir))
-    return distinct_records(
-        classified.select("topic", "kafka_partition", "kafka_offset", "kept", "reason")
-    )
+    """Every record of every topic, kept for the order path or rejected with its first failing reason.
+
+    The result is stored in a new folder under the session's checkpoint folder.
+    Its part ``kept=false`` is the quarantine, which has the rejected texts as well.
+    """
+    folder = run_folder(spark, "record-validation")
+    classified = classify_order_records(distinct_records(read_binlog(spark, tables_dir)))
+    value = F.when(~F.col("kept"), F.col("value")).alias("value")
+    rows = classified.select("topic", "kafka_partition", "kafka_offset", "kept", "reason", value)
+    rows.write.partitionBy("kept").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    return written.select("topic", "kafka_partition", "kafka_offset", "kept", "reason")
 
 
 def decoded_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:

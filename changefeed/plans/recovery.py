@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changefeed.operators import recovery as ops
 from changefeed.operators.counts import running_day_counts
 from changefeed.plans.counts import countable
+from changefeed.session import run_folder
 from changefeed.settings import (
     COUNT_TOPICS,
     COUNT_WINDOW_SECONDS,
@@ -71,9 +73,17 @@ def snapshot_upsert(
     hash_key: str = VERSIONED_HASH_KEY,
     topics: Sequence[str] = COUNT_TOPICS,
 ) -> DataFrame:
-    """The saved hash after writing its date's running totals: ``field, value`` rows."""
+    """The saved hash after writing its date's running totals: ``field, value`` rows.
+
+    It is saved as a new version in a new folder under the session's checkpoint
+    folder.  The totals always start from the stored save, so a repeated write gives the same hash.
+    """
     _, rows, day = _snapshot(spark, tables_dir, hash_key)
-    return ops.upserted_hash(rows, day, countable(spark, tables_dir, topics))
+    version = ops.upserted_hash(rows, day, countable(spark, tables_dir, topics))
+    version = version.select(F.current_timestamp().alias("saved_at"), F.lit(hash_key).alias("hash_key"), "field", "value")
+    folder = run_folder(spark, "counter-hash")
+    version.write.parquet(folder)
+    return spark.read.schema(version.schema).parquet(folder).select("field", "value")
 
 
 def seeded_running_counts(
