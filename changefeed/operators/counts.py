@@ -183,3 +183,16 @@ def counts_on_date(countable: DataFrame, day: DataFrame) -> DataFrame:
     return day_counts(countable.join(F.broadcast(day.select("date")), "date", "inner")).select(
         "databasename", "count"
     )
+
+
+def hourly_peaks(per_window: DataFrame) -> DataFrame:
+    """Changes of each hour and key, and its busiest window: the second stage behind the counts of short windows.
+
+    ``per_window`` holds ``window_start, database, count``, one row for each window and database.
+    """
+    busiest = F.max(F.struct("count", (-F.unix_micros("window_start")).alias("early"), "window_start"))
+    return (
+        per_window.groupBy(window_start(F.col("window_start"), 3600).alias("hour_start"), "database")
+        .agg(F.sum("count").cast("bigint").alias("changes"), busiest.alias("busiest"))
+        .select("hour_start", "database", "changes", F.col("busiest.count").alias("peak"), F.col("busiest.window_start").alias("peak_start"))
+    )

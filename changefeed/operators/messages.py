@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from changefeed.functions.clock import MICROS_PER_SECOND, day_start_millis, window_start
 from changefeed.operators.counts import counter_column
@@ -49,9 +50,12 @@ def batched_order_messages(
     window_seconds: int = BATCH_WINDOW_SECONDS,
     project: str = ORDER_PROJECT,
     source: str = SOURCE_TAG,
+    most_orders: int | None = None,
 ) -> DataFrame:
     """One message per window of broker time holding every located row of the window once.
 
+    With ``most_orders``, a window with more is split into several messages.
+
     ``located`` carries ``broker_ts`` and ``kafka_offset`` besides the order
     columns.  Rows are collected with a partial aggregation and sorted by
     broker time, then offset.  A message holds one window's orders by design,
@@ -62,7 +66,11 @@ def batched_order_messages(
         F.col("kafka_offset").alias("offset"),
         F.struct(*_order_body()).alias("order"),
     )
-    grouped = located.groupBy(window_start(F.col("broker_ts"), window_seconds).alias("window_start")).agg(
+    located = located.withColumn("window_start", window_start(F.col("broker_ts"), window_seconds)).withColumn("split", F.lit(0))
+    if most_orders:
+        place = F.row_number().over(Window.partitionBy("window_start").orderBy("broker_ts", "kafka_offset"))
+        located = located.withColumn("split", F.floor((place - 1) / most_orders))
+    grouped = located.groupBy("window_start", "split").agg(
         F.count(F.lit(1)).alias("orders"), F.sort_array(F.collect_list(entry)).alias("entries")
     )
     body = F.transform("entries", lambda e: e["order"])

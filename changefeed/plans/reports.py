@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from changefeed.functions.clock import business_date
+from changefeed.operators.counts import before_last_day, daily_totals
 from changefeed.operators.orders import complete_orders, locate
-from changefeed.settings import BUSINESS_UTC_OFFSET, ORDER_TOPIC
+from changefeed.plans.counts import countable
+from changefeed.settings import BUSINESS_UTC_OFFSET, DIVISION, ORDER_TOPIC, SHOWN_KEYS
 from changefeed.sources.dimension import read_phone_regions
-from changefeed.sources.tables import distinct_records, read_binlog
+from changefeed.sources.tables import distinct_records, read_binlog, read_table
 
 #: Offsets of a topic partition that one task puts in order.
 OFFSET_BLOCK = 1_000_000
@@ -72,3 +76,21 @@ def late_record_report(spark: SparkSession, tables_dir: str, block: int = OFFSET
             F.expr("(unix_micros(latest_before) - unix_micros(broker_ts)) div 1000").alias("lag_ms"),
         )
     )
+
+
+def count_history_audit(
+    spark: SparkSession, tables_dir: str, shown_keys: Sequence[str] = SHOWN_KEYS, division: int = DIVISION
+) -> DataFrame:
+    """Counts of closed business days that the daily history lacks, repeats or misstates.
+
+    ``recount`` comes from the change log, ``archived`` holds the counts of the
+    history's rows.  Days without a counted message are left out.
+    """
+    totals = before_last_day(daily_totals(countable(spark, tables_dir), shown_keys, division))
+    history = read_table(spark, tables_dir, "daily_count_history").where(F.col("division") == division)
+    archived = history.join(totals.select("date").distinct(), "date", "left_semi").select("date", "databasename", F.col("count").alias("archived"))
+    both = totals.select("date", "databasename", F.col("count").alias("recount")).unionByName(archived, allowMissingColumns=True)
+    compared = both.groupBy("date", "databasename").agg(
+        F.coalesce(F.max("recount"), F.lit(0)).alias("recount"), F.sort_array(F.collect_list("archived")).alias("archived")
+    )
+    return compared.where(F.col("archived") != F.array("recount"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.functions.clock import business_date, day_start_millis, window_start
-from changefeed.operators.counts import counter_column, keyed_messages
+from changefeed.operators.counts import counter_column, hourly_peaks, keyed_messages
 from changefeed.operators.messages import counter_messages, reset_messages
 from changefeed.operators.recovery import hash_versions
 from changefeed.session import run_folder
@@ -33,6 +33,7 @@ from changefeed.settings import (
     COUNT_TOPICS,
     COUNT_WINDOW_SECONDS,
     DIVISION,
+    KEY_PREFIX,
     LIVE_HASH_KEY,
     SHOWN_KEYS,
 )
@@ -243,6 +244,14 @@ def replay_hash_versions(spark: SparkSession, tables_dir: str, *, max_files_per_
     return saved_versions(spark, _count(spark, tables_dir, max_files_per_trigger, None))
 
 
+def replay_change_peaks(spark: SparkSession, tables_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the live counter over the stored change log; return each hour's changes and busiest 30 seconds per database."""
+    folder = _count(spark, tables_dir, max_files_per_trigger, None)
+    counts = committed_rows(spark, folder, "window_counts", COUNTS_SCHEMA)
+    database = F.substr("databasename", F.lit(len(KEY_PREFIX) + 1)).alias("database")
+    return hourly_peaks(counts.groupBy("window_start", database).agg(F.sum("count").alias("count")))
+
+
 def replay_change_count_restart(spark: SparkSession, tables_dir: str, *, group_id: str = COUNT_GROUP) -> DataFrame:
     """Run the live counter up to the group's committed positions, and a new one from there on.
 

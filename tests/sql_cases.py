@@ -4,6 +4,8 @@ from changefeed.plans import counts, orders, recovery, reports, selection
 from changefeed.streaming import change_count, cold_start, order_figures, order_location
 
 CASES = {
+    "change_peaks": change_count.replay_change_peaks,
+    "history_audit": reports.count_history_audit,
     "order_figures": order_figures.replay_order_figures,
     "hash_versions": change_count.replay_hash_versions,
     "orders_per_region_day": reports.orders_per_region_day,
