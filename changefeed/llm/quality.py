@@ -83,11 +83,15 @@ _START = {"good": (0.02, 0.08, 0.9), "bad": (0.4, 0.2, 0.4)}
 _Rates = dict[str, dict[str, tuple[float, ...]]]
 
 
+def _log_odds(rates: _Rates) -> dict[str, list[float]]:
+    """For each rule, what its votes -1, 0 and 1 add to the logarithm of the odds of a good text."""
+    return {rule: [math.log(g / b) for g, b in zip(by_class["good"], by_class["bad"], strict=True)] for rule, by_class in rates.items()}
+
+
 def _posterior(rates: _Rates, prior: float) -> Column:
     """Probability that a text is good, from the rules' votes 1 (good), -1 (bad) and 0 (abstains)."""
     odds = F.lit(math.log(prior / (1 - prior)))
-    for rule, by_class in rates.items():
-        against, none, for_it = (math.log(g / b) for g, b in zip(by_class["good"], by_class["bad"], strict=True))
+    for rule, (against, none, for_it) in _log_odds(rates).items():
         odds += F.when(F.col(rule) < 0, against).when(F.col(rule) > 0, for_it).otherwise(none)
     return 1 / (1 + F.exp(-odds))
 
@@ -95,19 +99,24 @@ def _posterior(rates: _Rates, prior: float) -> Column:
 def estimate_rates(votes: DataFrame, rules: list[str], steps: int = STEPS) -> tuple[_Rates, float]:
     """How often each rule votes either way on good and on bad texts, and the share of good texts.
 
-    votes: one row for each pattern of votes, with its count `n`. No labels are needed: a rule is as good
-    as its agreement with the others. One vote is added to each count, so that no rate is 0.
+    votes: one row for each pattern of votes, with its count `n`: 3 to the power of the rules at most. No
+    labels are needed: a rule is as good as its agreement with the others. One vote is added to each count,
+    so that no rate is 0.
     """
+    patterns = [(row["n"], {rule: row[rule] + 1 for rule in rules}) for row in votes.collect()]
     rates, prior = {rule: dict(_START) for rule in rules}, 0.8
-    for _ in range(steps):
-        split = votes.withColumn("good", F.col("n") * _posterior(rates, prior)).withColumn("bad", F.expr("n - good"))
-        sums = [F.sum(kind).alias(kind) for kind in _START]
-        sums += [F.sum(F.when(F.col(r) == vote, F.col(kind)).otherwise(0)).alias(f"{r} {kind} {vote}") for r in rules for kind in _START for vote in (-1, 0, 1)]
-        row = split.agg(*sums).first()
-        if row["good"] is None:
-            break
-        prior = (row["good"] + 1) / (row["good"] + row["bad"] + 2)
-        rates = {r: {k: tuple((row[f"{r} {k} {vote}"] + 1) / (row[k] + 3) for vote in (-1, 0, 1)) for k in _START} for r in rules}
+    for _ in range(steps if patterns else 0):
+        odds = _log_odds(rates)
+        total = dict.fromkeys(_START, 0.0)
+        counts = {rule: {kind: [1.0] * 3 for kind in _START} for rule in rules}
+        for n, pattern in patterns:
+            good = n / (1 + math.exp(-math.log(prior / (1 - prior)) - sum(odds[rule][vote] for rule, vote in pattern.items())))
+            for kind, share in (("good", good), ("bad", n - good)):
+                total[kind] += share
+                for rule, vote in pattern.items():
+                    counts[rule][kind][vote] += share
+        prior = (total["good"] + 1) / (total["good"] + total["bad"] + 2)
+        rates = {rule: {kind: tuple(c / (total[kind] + 3) for c in by_vote) for kind, by_vote in by_class.items()} for rule, by_class in counts.items()}
     return rates, prior
 
 
@@ -124,8 +133,7 @@ def text_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         }
         judged = scratch.save(text_measures(docs, id_col, text_col).withColumns(votes))
         passed = judged.filter("n_words >= 50")
-        patterns = scratch.save(passed.groupBy(*RULES).agg(F.count("*").alias("n")))
-        rates, prior = estimate_rates(patterns, list(RULES))
+        rates, prior = estimate_rates(passed.groupBy(*RULES).agg(F.count("*").alias("n")), list(RULES))
         failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
         result = judged.withColumns({"base_failed": failed, "quality": _posterior(rates, prior)})
         return scratch.keep(result.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
