@@ -8,8 +8,10 @@ from __future__ import annotations
 
 # Topic carrying the order database's change messages.
 ORDER_TOPIC = "cdc.ins_order"
-# Source table whose inserts are new orders.
+# Source tables of orders, whose inserts are new ones, and of payments, and their database.
 ORDER_TABLE = "t_policy_user"
+PAYMENT_TABLE = "t_order_pay"
+ORDER_DATABASE = "ins_order"
 # Topics whose messages the change counter reads: user, order, ware and cms.
 COUNT_TOPICS = ("cdc.ins_user", "cdc.ins_order", "cdc.ins_ware", "cdc.ins_cms")
 # Prefix put before a database name to form a counter key.

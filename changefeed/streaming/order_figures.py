@@ -14,7 +14,7 @@ from changefeed.operators.figures import FIRST_SEEN, day_figures, figure_changes
 from changefeed.session import run_folder
 from changefeed.settings import COUNT_WINDOW_SECONDS, ORDER_TOPIC
 from changefeed.sinks.feeds import ClientFactory, send_messages
-from changefeed.sinks.keyed import PARTS, KeyedTable
+from changefeed.sinks.keyed import PARTS, LedgerTable
 from changefeed.sinks.tables import read_batches, write_batch
 from changefeed.sources.tables import table_path
 from changefeed.streaming.sources import replay_stream
@@ -46,16 +46,8 @@ def start_order_figures(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        orders = KeyedTable(spark, f"{out_dir}/orders", f"id string, first {FIRST_SEEN}, earlier {FIRST_SEEN}, changed_in bigint", ["id"], parts)
-
-        def first_seen(rows: DataFrame) -> DataFrame:
-            stored = F.max(F.when(F.col("changed_in").isNotNull(), F.struct("first", "changed_in")))
-            found = rows.groupBy("id").agg(F.min("first").alias("first"), stored.alias("stored"))
-            same = F.col("first").eqNullSafe(F.col("stored.first"))
-            return found.select("id", "first", F.col("stored.first").alias("earlier"), F.when(same, F.col("stored.changed_in")).otherwise(batch_id).alias("changed_in"))
-
-        merged = orders.merge(new_orders(batch), batch_id, first_seen)
-        changes = figure_changes(merged.where(F.col("changed_in") == batch_id))
+        orders = LedgerTable(spark, f"{out_dir}/orders", "id string", FIRST_SEEN, F.min, parts)
+        changes = figure_changes(orders.enter(new_orders(batch), batch_id))
         write_batch(changes, f"{out_dir}/figure_changes", batch_id)
         days = read_batches(spark, f"{out_dir}/figure_changes/batch_id={batch_id}", _CHANGES).select("date").distinct()
         messages = figure_messages(published_figures(spark, out_dir).join(days, "date", "left_semi"))
