@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import sys
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 # Ship this module's writers to the Python workers with the task itself, so
 # the feeds work on executors where the package is not installed.
@@ -46,6 +46,12 @@ def send_messages(messages: DataFrame, client_factory: ClientFactory, column: st
     messages.select(column).foreachPartition(deliver)
 
 
+def print_rows(rows: Iterable[Row]) -> None:
+    """Print every row where it is, so that no table goes through the driver."""
+    for row in rows:
+        print(*row, sep="\t", flush=True)
+
+
 class HttpJsonPoster:
     """POSTs each message as one UTF-8 ``application/json`` request; any non-2xx status raises."""
 

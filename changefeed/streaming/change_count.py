@@ -42,7 +42,7 @@ from changefeed.sinks.tables import commit_positions, committed_rows, read_batch
 from changefeed.sources.commits import split_at_commits
 from changefeed.sources.snapshots import latest_saves, snapshot_rows
 from changefeed.sources.tables import read_table, table_path
-from changefeed.streaming.sources import CLOCK_TOPIC, distinct_arrivals, replay_stream
+from changefeed.streaming.sources import CLOCK_TOPIC, distinct_arrivals, kept_while, replay_stream
 
 SEED_SCHEMA = "date date, databasename string, count bigint"
 COUNTS_SCHEMA = "date date, window_start timestamp, databasename string, count bigint"
@@ -129,7 +129,7 @@ def start_change_count(
 
     return (
         records.where(F.col("topic").isin(list(topics)))
-        .writeStream.foreachBatch(handle)
+        .writeStream.foreachBatch(kept_while(handle))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{window_seconds} seconds"}))
         .start()
@@ -214,7 +214,7 @@ def start_day_close(
 
     return (
         records.where(F.col("topic").isin([*topics, CLOCK_TOPIC]))
-        .writeStream.foreachBatch(handle)
+        .writeStream.foreachBatch(kept_while(handle))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{COUNT_WINDOW_SECONDS} seconds"}))
         .start()

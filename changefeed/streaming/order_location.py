@@ -9,9 +9,7 @@ the same bursts as their ``create_time``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +18,7 @@ from changefeed.operators.messages import order_messages
 from changefeed.operators.orders import locate, located_rows, order_columns
 from changefeed.session import run_folder
 from changefeed.settings import COUNT_WINDOW_SECONDS, ORDER_GROUP, ORDER_PROJECT, ORDER_TOPIC, SOURCE_TAG
-from changefeed.sinks.feeds import ClientFactory, send_messages
+from changefeed.sinks.feeds import ClientFactory, print_rows, send_messages
 from changefeed.sinks.tables import commit_positions, committed_rows, write_batch
 from changefeed.sources.commits import split_at_commits
 from changefeed.sources.dimension import read_phone_regions
@@ -33,12 +31,6 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def _print_rows(rows: Iterable[Row]) -> None:
-    """Print every row where it is, so that no table goes through the driver."""
-    for row in rows:
-        print(*row, sep="\t", flush=True)
-
-
 def start_order_location(
     records: DataFrame,
     regions: DataFrame,
@@ -77,11 +69,11 @@ def start_order_location(
             if feed is not None:
                 send_messages(messages, feed)
             if console:
-                located.foreachPartition(_print_rows)
+                located.foreachPartition(print_rows)
             located.unpersist()
+            commit_positions(classified, out_dir, run, batch_id, group_id)
         finally:
             classified.unpersist()
-        commit_positions(batch, out_dir, run, batch_id, group_id)
 
     return (
         records.where(F.col("topic") == topic)

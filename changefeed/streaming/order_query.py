@@ -12,6 +12,7 @@ from changefeed.operators.orders import order_columns
 from changefeed.settings import BATCH_WINDOW_SECONDS, ORDER_GROUP, ORDER_TOPIC
 from changefeed.sinks.feeds import ClientFactory, send_messages
 from changefeed.sinks.tables import commit_positions, write_batch
+from changefeed.streaming.sources import kept_while
 
 #: Located orders, with what tells where each stands in the log.
 LOCATE_ORDERS = """
@@ -61,7 +62,7 @@ def start_order_batches(
 
     return (
         order_query(records.where(F.col("topic") == topic), regions, query)
-        .writeStream.foreachBatch(handle)
+        .writeStream.foreachBatch(kept_while(handle))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{window_seconds} seconds"}))
         .start()
