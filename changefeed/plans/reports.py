@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from changefeed.functions.clock import business_date
+from changefeed.functions.clock import business_date, epoch_millis, window_start
+from changefeed.functions.json import json_fields
 from changefeed.operators.counts import before_last_day, daily_totals
 from changefeed.operators.orders import complete_orders, locate
 from changefeed.plans.counts import countable
@@ -94,3 +95,33 @@ def count_history_audit(
         F.coalesce(F.max("recount"), F.lit(0)).alias("recount"), F.sort_array(F.collect_list("archived")).alias("archived")
     )
     return compared.where(F.col("archived") != F.array("recount"))
+
+
+def change_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many milliseconds changes take from the source database to the broker, by source table and UTC hour.
+
+    A percentile is the smallest delay that at least so many percent of the
+    hour's changes don't exceed.  Changes with the same delay are counted first,
+    so a busy table's hour puts only its distinct delays in order.  Messages whose
+    ``es`` is no JSON number of at most 15 digits are left out.
+    """
+    records = json_fields(distinct_records(read_binlog(spark, tables_dir)), "database:string,table:string,es:string")
+    digits = F.col("env.es").rlike("^-?[0-9]{1,15}$")
+    is_number = F.when(digits, F.expr("schema_of_variant(from_json(value, 'es variant').es) = 'BIGINT'"))
+    hour = ["database", "table_name", "hour_start"]
+    delays = (
+        records.where(F.col("env.database").isNotNull() & F.col("env.table").isNotNull() & is_number)
+        .select(
+            "env.database",
+            F.col("env.table").alias("table_name"),
+            window_start(F.col("broker_ts"), 3600).alias("hour_start"),
+            (epoch_millis(F.col("broker_ts")) - F.col("env.es").try_cast("bigint")).alias("delay"),
+        )
+        .groupBy(*hour, "delay")
+        .agg(F.count(F.lit(1)).alias("changes"))
+    )
+    whole_hour = Window.partitionBy(*hour)
+    up_to_here = whole_hour.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = delays.withColumn("reached", F.sum("changes").over(up_to_here)).withColumn("total", F.sum("changes").over(whole_hour))
+    shares = [F.min(F.when(F.col("reached") * 100 >= F.col("total") * p, F.col("delay"))).alias(f"p{p}_ms") for p in (50, 95, 99)]
+    return ranked.groupBy(*hour).agg(F.sum("changes").alias("changes"), *shares, F.max("delay").alias("max_ms"))

@@ -5,6 +5,7 @@ from changefeed.streaming import change_count, cold_start, order_figures, order_
 
 CASES = {
     "change_peaks": change_count.replay_change_peaks,
+    "change_delays": reports.change_delay_report,
     "history_audit": reports.count_history_audit,
     "order_figures": order_figures.replay_order_figures,
     "hash_versions": change_count.replay_hash_versions,
