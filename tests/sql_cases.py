@@ -1,11 +1,12 @@
 """Jobs paired with the reference SQL that states their result."""
 
 from changefeed.plans import counts, orders, recovery, reports, selection
-from changefeed.streaming import change_count, cold_start, order_figures, order_location
+from changefeed.streaming import change_count, cold_start, order_figures, order_location, silences
 
 CASES = {
     "change_peaks": change_count.replay_change_peaks,
     "change_delays": reports.change_delay_report,
+    "silences": silences.replay_silence_watch,
     "history_audit": reports.count_history_audit,
     "order_figures": order_figures.replay_order_figures,
     "hash_versions": change_count.replay_hash_versions,
