@@ -62,15 +62,14 @@ def start_order_location(
                 "topic", "kafka_partition", "kafka_offset", "broker_ts", "reason", "value"
             )
             write_batch(rejected, f"{out_dir}/quarantine/run={run}", batch_id)
-            located = located_rows(locate(order_columns(classified), regions)).persist()
-            write_batch(located, f"{out_dir}/t_order_location/run={run}", batch_id)
+            write_batch(located_rows(locate(order_columns(classified), regions)), f"{out_dir}/t_order_location/run={run}", batch_id)
+            located = batch.sparkSession.read.schema(LOCATION_SCHEMA).parquet(f"{out_dir}/t_order_location/run={run}/batch_id={batch_id}")
             messages = order_messages(located, project, source)
             write_batch(messages, f"{out_dir}/order_messages/run={run}", batch_id)
             if feed is not None:
                 send_messages(messages, feed)
             if console:
                 located.foreachPartition(print_rows)
-            located.unpersist()
             commit_positions(classified, out_dir, run, batch_id, group_id)
         finally:
             classified.unpersist()
