@@ -1,15 +1,18 @@
 """Log-probabilities of texts from a log-bilinear language model over word units.
 
-The most frequent words are units of their own; hashing deals the others to buckets. The model predicts
-the next unit from the two before it, and counts over the whole corpus share a bucket's probability among
-its words, with a part for words never seen. All probabilities of a place sum to one.
+Every word that the corpus holds often enough is a unit with vectors of its own; hashing deals the others to
+buckets, which are units too. The model predicts the next unit from the two before it: first its class,
+then the unit within the class, so that a place costs about the root of the vocabulary. Counts over the
+whole corpus share a bucket's probability among its words, with a part for words never seen. All
+probabilities of a place sum to one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +22,22 @@ from pyspark.sql import functions as F
 from changefeed.llm import text as tx
 from changefeed.llm.scratch import Scratch
 
-HEADS = 63
-BUCKETS = 64
-UNITS = HEADS + 1 + BUCKETS
-#: Unit of the text's end, and of the places before its beginning.
-END, START = HEADS, UNITS
-WIDTH = 16
 #: Words whose counts every task holds; the others' are joined.
 FREQUENT = 1 << 17
-#: Learning: units drawn as noise for each batch, units in a batch, and batches.
+#: How often one of these must occur for vectors of its own.
+OWN = 5
+BUCKETS = 64
+WIDTH = 16
+#: Learning: units drawn as noise for each batch, units in a batch, and the size of the first steps.
 NOISE = 32
 BATCH = 2048
-STEPS = 1500
+RATE = 0.1
+#: Tokens that one task learns from, about, before the tasks' models are averaged. It reads the texts of a
+#: smaller corpus several times, but not more than `PASSES` times.
+SHARE = 1 << 22
+PASSES = 8
+#: Weights are averaged in steps of this size, so that their sums are exact in any order.
+STEP = 2.0**-20
 #: The end of a text in the tables of counts.
 END_WORD = np.uint64(0)
 SLICE_BYTES = 1 << 22
@@ -38,68 +45,109 @@ SLICE_BYTES = 1 << 22
 
 @dataclass
 class Model:
-    """Vectors of units as context and as prediction, their biases, and the weights of the two places."""
+    """Units by falling frequency, in classes of neighbours, and the weights that predict them.
+
+    words: sorted hashes of the words with units of their own. unit: the unit of each, then of each bucket.
+    shares: each unit's part of all tokens. starts: the first unit of each class, and the number of units.
+    weights: a row for each unit, and for the place before the text, as the last word but one; the same as the
+    last word; a row for each unit as prediction; and one for each class. A prediction's last weight is its bias.
+    """
 
-    heads: np.ndarray
-    noise: np.ndarray
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
-    places: np.ndarray
+    words: np.ndarray
+    unit: np.ndarray
+    shares: np.ndarray
+    starts: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def start(cls, heads: np.ndarray, frequencies: np.ndarray) -> Model:
-        """A model that knows the units' frequencies only."""
-        draw = np.random.default_rng(0).normal(0, 0.1, (2, UNITS + 1, WIDTH)).astype(np.float32)
-        noise = (frequencies + 1) / (frequencies + 1).sum()
-        return cls(np.sort(heads), noise, draw[0], draw[1, :UNITS], np.log(noise).astype(np.float32), np.ones((2, WIDTH), np.float32))
+    def start(cls, words: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> Model:
+        """A model that knows frequencies only: those of `words`, and of each bucket's words together."""
+        found = np.concatenate([counts, buckets]) + 1.0
+        order = np.argsort(-found, kind="stable")
+        unit = np.empty(len(order), np.int64)
+        unit[order] = np.arange(len(order))
+        shares = found[order] / found.sum()
+        reach = np.cumsum(np.sqrt(shares))
+        starts = np.unique((reach / reach[-1] * (math.isqrt(len(order)) // 2)).astype(np.int64), return_index=True)[1]
+        weights = np.zeros((3 * len(order) + 2 + len(starts), WIDTH + 1), np.float32)
+        weights[: 2 * len(order) + 2, :WIDTH] = np.random.default_rng(0).normal(0, 0.1, (2 * len(order) + 2, WIDTH))
+        weights[2 * len(order) + 2 :, WIDTH] = np.log(np.concatenate([shares, np.add.reduceat(shares, starts)]))
+        return cls(words, unit, shares, np.append(starts, len(order)), weights)
 
     def units(self, tokens: np.ndarray) -> np.ndarray:
-        units = HEADS + 1 + (tokens % np.uint64(BUCKETS)).astype(np.int64)
-        if len(self.heads):
-            at = np.minimum(np.searchsorted(self.heads, tokens), len(self.heads) - 1)
-            units = np.where(self.heads[at] == tokens, at, units)
-        return np.where(tokens == END_WORD, END, units)
+        at = len(self.words) + (tokens % np.uint64(BUCKETS)).astype(np.int64)
+        if len(self.words):
+            near = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+            at = np.where(self.words[near] == tokens, near, at)
+        return self.unit[at]
+
+    def before(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The rows of weights for the two units before each place of its text."""
+        size = len(self.shares)
+        place = np.arange(len(units)) - np.repeat(bounds[:-1], np.diff(bounds))
+        two, one = (np.where(place >= back, np.roll(units, back), size) for back in (2, 1))
+        return np.stack([two, one + size + 1])
+
+    def guesses(self, before: np.ndarray) -> np.ndarray:
+        found = self.weights[before[0]] + self.weights[before[1]]
+        found[:, WIDTH] = 1
+        return found
 
-    def learn(self, counts: np.ndarray) -> None:
-        """Noise-contrastive estimation: tell each unit from `NOISE` others drawn by frequency.
+    def learn(self, units: np.ndarray, bounds: np.ndarray, speeds: np.ndarray, random: np.random.Generator) -> None:
+        """Noise-contrastive estimation: tell each unit, and its class, from `NOISE` others drawn by frequency.
 
-        counts: how often each unit follows each pair of units in the whole corpus, by `_triple`. Batches
-        are drawn from them.
+        speeds: for each weight, the sum of its squared slopes so far.
         """
-        random = np.random.default_rng(1)
-        shift = np.log(NOISE * self.noise).astype(np.float32)
-        weights = (self.context, self.target, self.bias, self.places)
-        speeds = [np.ones_like(x) for x in weights]
-        seen = np.flatnonzero(counts)
-        up_to = np.cumsum(counts[seen])
-        for _ in range(STEPS if len(seen) else 0):
-            triples = seen[np.searchsorted(up_to, random.integers(0, up_to[-1], BATCH), "right")]
-            past, true = np.stack(np.divmod(triples // UNITS, UNITS + 1)), triples % UNITS
-            vectors = self.context[past]
-            guess = (vectors * self.places[:, None]).sum(0)
-            drawn = random.choice(UNITS, NOISE, p=self.noise)
-            real = 1 / (1 + np.exp(shift[true] - (guess * self.target[true]).sum(1) - self.bias[true]))
-            false = 1 / (1 + np.exp(shift[drawn] - guess @ self.target[drawn].T - self.bias[drawn]))
-            times = np.zeros((NOISE, UNITS), np.float32)
-            times[np.arange(NOISE), drawn] = 1
-            miss = -false @ times
-            miss[np.arange(BATCH), true] += 1 - real
-            back = miss @ self.target
-            context = np.zeros_like(self.context)
-            for place in range(2):
-                np.add.at(context, past[place], back * self.places[place])
-            slopes = [context, miss.T @ guess, miss.sum(0), (vectors * back).sum(1)]
-            for weight, slope, speed in zip(weights, slopes, speeds, strict=True):
-                speed += slope**2
-                weight += 0.05 * slope / np.sqrt(speed)
-
-    def log_probabilities(self) -> np.ndarray:
-        """log10 of each unit's probability after each pair of units, by `_triple`."""
-        before = self.context * self.places[0], self.context * self.places[1]
-        scores = (before[0][:, None] + before[1]).reshape(-1, WIDTH) @ self.target.T + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return ((scores - np.log(np.exp(scores).sum(1, keepdims=True))) / math.log(10)).ravel()
+        first, size = 2 * len(self.shares) + 2, len(self.shares)
+        classes = np.add.reduceat(self.shares, self.starts[:-1])
+        levels = [(first, self.shares, np.cumsum(self.shares)), (first + size, classes, np.cumsum(classes))]
+        before, order = self.before(units, bounds), random.permutation(len(units))
+        for batch in np.array_split(order, len(order) // BATCH + 1):
+            past, guess = before[:, batch], self.guesses(before[:, batch])
+            back, rows, slopes = np.zeros_like(guess), [*past], []
+            for (start, shares, up_to), true in zip(levels, (units[batch], self._classes(units[batch])), strict=True):
+                drawn = np.minimum(np.searchsorted(up_to, random.random(NOISE), "right"), len(shares) - 1)
+                target, noise = self.weights[start + true], self.weights[start + drawn]
+                real = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, target) - np.log(NOISE * shares[true]).astype(np.float32)))
+                false = -1 / (1 + np.exp(np.log(NOISE * shares[drawn]).astype(np.float32) - guess @ noise.T))
+                back += real[:, None] * target + false @ noise
+                rows += [start + true, start + drawn]
+                slopes += [real[:, None] * guess, false.T @ guess]
+            back[:, WIDTH] = 0
+            row, slope = np.concatenate(rows), np.concatenate([back, back, *slopes])
+            by_row = np.argsort(row, kind="stable")
+            begins = np.flatnonzero(np.diff(row[by_row], prepend=-1))
+            row, slope = row[by_row[begins]], np.add.reduceat(slope[by_row], begins)
+            speed = speeds[row] + slope**2
+            speeds[row] = speed
+            self.weights[row] += RATE * slope / np.sqrt(speed + 1)
+
+    def _classes(self, units: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, units, "right") - 1
+
+    def log_probabilities(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """log10 of each unit's probability after the two before it."""
+        guess, classes = self.guesses(self.before(units, bounds)), self._classes(units)
+        first = 2 * len(self.shares) + 2
+        logs = _log_shares(guess, self.weights[first + len(self.shares) :], classes)
+        order = np.argsort(classes, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+            if len(places):
+                start, end = self.starts[classes[places[0]] :][:2]
+                logs[places] += _log_shares(guess[places], self.weights[first + start : first + end], units[places] - start)
+        return logs / math.log(10)
+
+
+def _log_shares(guess: np.ndarray, targets: np.ndarray, true: np.ndarray) -> np.ndarray:
+    """Logarithm of the `true` target's part in the exponentials of all targets' scores."""
+    logs = np.zeros(len(guess))
+    for k in range(0, len(guess) if len(targets) > 1 else 0, BATCH):
+        scores = guess[k : k + BATCH] @ targets.T
+        if scores.max() > 60:  # beyond about 88 a float's exponential is infinite
+            scores -= scores.max(1, keepdims=True)
+        found = scores[np.arange(len(scores)), true[k : k + BATCH]]
+        logs[k : k + BATCH] = found - np.log(np.exp(scores, out=scores) @ np.ones(len(targets), np.float32))
+    return logs
 
 
 def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,13 +156,6 @@ def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words, ends[1:], END_WORD), ends + np.arange(len(ends))
 
 
-def _triples(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One number for each unit with the units one and two places earlier in its text."""
-    place = np.arange(len(units)) - np.repeat(bounds[:-1], np.diff(bounds))
-    one, two = (np.where(place >= back, np.roll(units, back), START) for back in (1, 2))
-    return (one * (UNITS + 1) + two) * UNITS + units
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, bounds in tx.slices(batch.column("text"), SLICE_BYTES):
@@ -122,24 +163,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(tx.signed(words)), pa.array(counts)], ["word", "n"])
 
 
-def _train(docs: DataFrame, model: Model) -> None:
-    """Learn from all texts, through the counts of unit triples, of which there are two million kinds."""
+def _train(docs: DataFrame, model: Model, total: int) -> Model:
+    """Learn from all texts, of `total` tokens, each task from about `SHARE` of them.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((UNITS + 1) ** 2 * UNITS, np.int64)
-        for batch in batches:
+    There are four times as many tasks by the end of each round as before it. A round starts from the mean
+    of the models of the round before, so tasks agree on the units' vectors before most texts are read.
+    The hash of a row decides where it is read, so the model doesn't depend on files or machines.
+    """
+    shares = total // SHARE + 1
+    passes = min(max(SHARE // max(total, 1), 1), PASSES)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, speeds, random = replace(model, weights=model.weights.copy()), np.zeros_like(model.weights), np.random.default_rng(1)
+        for batch in batches if passes == 1 else list(batches) * passes:
             for _, data, bounds in tx.slices(batch.column("text"), SLICE_BYTES):
                 tokens, ends = _tokens(data, bounds)
-                triples, counts = np.unique(_triples(model.units(tokens), ends), return_counts=True)
-                found[triples] += counts
-        kinds = np.flatnonzero(found)
-        for part in np.array_split(kinds, len(kinds) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found[part])], ["triple", "n"])
+                own.learn(own.units(tokens), ends, speeds, random)
+        learned = np.flatnonzero(speeds.any(1))
+        for rows in np.array_split(learned, len(learned) // 10_000 + 1):
+            weights = pa.array((np.round(own.weights[rows] / STEP) * STEP).ravel())
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.FixedSizeListArray.from_arrays(weights, WIDTH + 1).cast(pa.list_(pa.float32()))], ["row", "weights"])
 
-    rows = docs.mapInArrow(count, "triple bigint, n bigint").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((UNITS + 1) ** 2 * UNITS, np.int64)
-    counts[np.asarray(rows["triple"])] = np.asarray(rows["n"])
-    model.learn(counts)
+    dealt = docs.withColumn("place", F.xxhash64("id", "text"))
+    ends = [shares]
+    while ends[0] > 1:
+        ends.insert(0, ends[0] // 4)
+    for begin, end in pairwise([0, *(e for e in ends if e)]):
+        texts = dealt.filter(F.pmod("place", F.lit(shares)).between(begin, end - 1)).repartition(end - begin, "place")
+        learned = texts.sortWithinPartitions("place").select("text").mapInArrow(learn, "row bigint, weights array<float>")
+        # Dealt before they are summed, as sums take twice the room and a task has each row once.
+        means = learned.repartition("row").groupBy("row").agg(*(F.avg(F.col("weights")[k]).cast("float").alias(str(k)) for k in range(WIDTH + 1))).toArrow()
+        weights = model.weights.copy()
+        weights[np.asarray(means["row"])] = np.stack([np.asarray(means[str(k)]) for k in range(WIDTH + 1)], 1)
+        model = replace(model, weights=weights)
+    return model
 
 
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,31 +209,26 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     """
     with Scratch(docs.sparkSession) as scratch:
         source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learned"))
-        training = source.filter("learned").select("text")
-        counts = scratch.save(training.mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+        training = source.filter("learned").select("id", "text")
+        counts = scratch.save(training.select("text").mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
         frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
         words, numbers = np.asarray(frequent["word"]).astype(np.int64).view(np.uint64), np.asarray(frequent["n"]).astype(np.int64)
-        model = Model.start(words[words != END_WORD][:HEADS], np.zeros(UNITS))
-        heads = F.col("word").isin([int(x) for x in tx.signed(model.heads)])
+        order = np.argsort(words)
+        words, numbers = words[order], numbers[order]
         # In a bigint, the low bits that choose the bucket are the hash's own.
-        bucket = F.when(F.col("word") == int(END_WORD), -1).when(heads, -2).otherwise(F.col("word").bitwiseAND(BUCKETS - 1))
+        bucket = F.col("word").bitwiseAND(BUCKETS - 1).cast("int")
         rows = counts.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.count_if(F.col("n") == 1).alias("once")).collect()
         total, kinds = sum(r["n"] for r in rows), sum(r["kinds"] for r in rows)
-        frequencies = np.zeros(UNITS)
-        frequencies[model.units(words[:UNITS])] = numbers[:UNITS]
-        rest = [r for r in rows if r["bucket"] >= 0]
-        frequencies[END] = sum(r["n"] for r in rows if r["bucket"] == -1)
-        frequencies[END + 1 :] = 0
-        for r in rest:
-            frequencies[END + 1 + r["bucket"]] = r["n"]
-        unseen = min(max((sum(r["once"] for r in rest) + 1) / (sum(r["n"] for r in rest) + 2), 1e-6), 0.5)
-        model = Model.start(model.heads, frequencies)
-        _train(training, model)
-        order = np.argsort(words)
-        partly = _score(source, model, words[order], numbers[order], frequencies, unseen)
+        own = numbers >= OWN
+        shared = np.zeros(BUCKETS, np.int64)
+        shared[[r["bucket"] for r in rows]] = [r["n"] for r in rows]
+        np.subtract.at(shared, (words[own] % np.uint64(BUCKETS)).astype(np.int64), numbers[own])
+        unseen = min(max((sum(r["once"] for r in rows) + 1) / (int(shared.sum()) + 2), 1e-6), 0.5)
+        model = _train(training, Model.start(words[own], numbers[own], shared), total)
+        partly = _score(source, model, words, numbers, shared, unseen)
         partly = scratch.save(partly.withColumn("row", F.monotonically_increasing_id()))
         rare = partly.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-        in_bucket = F.get(F.array(*(F.lit(float(max(n, 1))) for n in frequencies[END + 1 :])), F.col("word").bitwiseAND(BUCKETS - 1).cast("int"))
+        in_bucket = F.get(F.array(*(F.lit(float(max(n, 1))) for n in shared)), bucket)
         inner = F.when(F.col("n").isNull(), math.log10(unseen)).otherwise(F.log10(F.col("n") * (1 - unseen) / in_bucket))
         rare = rare.groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"), F.sum(inner).alias("inner"))
         joined = partly.drop("rare").join(rare, "row", "left").fillna(0, ["known", "base", "inner"])
@@ -193,21 +245,20 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         )
 
 
-def _score(docs: DataFrame, model: Model, words: np.ndarray, numbers: np.ndarray, frequencies: np.ndarray, unseen: float) -> DataFrame:
+def _score(docs: DataFrame, model: Model, words: np.ndarray, numbers: np.ndarray, shared: np.ndarray, unseen: float) -> DataFrame:
     """Sums over each text's tokens, complete but for the counts of its `rare` words."""
-    likely = model.log_probabilities()
     table, counts = np.append(words, np.uint64(2**64 - 1)), np.append(numbers, 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in tx.slices(batch.column("text")):
                 tokens, ends = _tokens(data, bounds)
-                units = model.units(tokens)
                 at = np.searchsorted(table, tokens)
                 count = np.where(table[at] == tokens, counts[at], 0)
-                known, bucketed = count > 0, units > END
-                logs = likely[_triples(units, ends)].astype(np.float64)
-                logs += np.where(bucketed & known, np.log10(np.maximum(count, 1) * (1 - unseen) / np.maximum(frequencies[units], 1)), 0)
+                known, bucketed = count > 0, count < OWN
+                logs = model.log_probabilities(model.units(tokens), ends)
+                in_bucket = np.maximum(shared[(tokens % np.uint64(BUCKETS)).astype(np.int64)], 1)
+                logs += np.where(bucketed & known, np.log10(np.maximum(count, 1) * (1 - unseen) / in_bucket), 0)
                 sums = [np.add.reduceat(x, ends[:-1]) for x in (known.astype(np.int64), np.log10(count + 1.0), logs)]
                 rare = np.append(0, np.cumsum(~known))[ends]
                 yield pa.RecordBatch.from_arrays(

@@ -6,12 +6,13 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from rows import ODD, prose, table, words
 
 from changefeed.llm.language_id import identify_languages, learn_languages, rows_in_a_language
-from changefeed.llm.language_model import score_texts
+from changefeed.llm.language_model import BUCKETS, Model, score_texts
 from changefeed.llm.pieces import Vocabulary, decode_pieces, encode_pieces, n_best
 from changefeed.llm.quality import text_quality
 from changefeed.llm.sharding import balanced_shards
@@ -100,6 +101,25 @@ def test_scores_count_right_and_beat_the_base(spark):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
+def test_scores_tell_content_words_apart(spark):
+    """300 words, each always followed by its own partner, which a model without their vectors can't foresee."""
+    rows = [(k, " ".join(f"a{x} b{x}" for x in random.Random(k).choices(range(300), k=60))) for k in range(500)]
+    new = [r for r in score_texts(table(spark, rows), F.col("doc_id") % 5 != 0).collect() if r.doc_id % 5 == 0]
+    # The first word of a pair costs log10(300), and so does the partner where nothing is known of it.
+    assert sum(r.score for r in new) / len(new) / 60 > -1.5 * math.log10(300)
+
+
+def test_probabilities_of_a_place_sum_to_one():
+    draw = np.random.default_rng(3)
+    model = Model.start(np.arange(1, 201, dtype=np.uint64), draw.integers(5, 999, 200), draw.integers(0, 50, BUCKETS))
+    units, bounds = draw.integers(0, len(model.shares), 6000), np.array([0, 10, 10, 6000])
+    model.learn(units, bounds, np.zeros_like(model.weights), draw)
+    for start in ([], [7], [7, 201]):
+        texts = np.concatenate([[*start, unit] for unit in range(len(model.shares))]).astype(int)
+        logs = model.log_probabilities(texts, np.arange(0, len(texts) + 1, len(start) + 1))
+        assert abs((10 ** logs[len(start) :: len(start) + 1]).sum() - 1) < 1e-4
+
+
 def test_pieces_round_trip_and_order(spark):
     vocabulary = Vocabulary.load()
     rows = [(1, " two  spaces\n\tand été 漢字 "), (2, "word " * 50), *ODD]
