@@ -79,7 +79,7 @@ def start_silence_watch(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         slot = window_start(F.col("broker_ts"), limit_seconds).alias("slot")
-        counted = keyed_messages(batch.where(F.col("topic").isin(list(topics)))).select("database", slot, F.col("broker_ts").alias("first"), F.col("broker_ts").alias("last"))
+        counted = batch.where(F.col("topic") != CLOCK_TOPIC).select("database", slot, F.col("broker_ts").alias("first"), F.col("broker_ts").alias("last"))
         table = stored_spans(spark, out_dir)
         table.merge(_merged(counted), batch_id, _merged)
         clock = batch.where(F.col("topic") == CLOCK_TOPIC).agg(F.max(F.unix_micros("broker_ts"))).first()[0]
@@ -89,8 +89,12 @@ def start_silence_watch(
             alerts = spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts/batch_id={batch_id}")
             send_messages(alerts.select(F.to_json(F.struct("*")).alias("message")), feed)
 
+    # Only times and names reach the batch, which is kept in memory. Clock records get a name so that they count as messages.
+    value = F.when(F.col("topic") == CLOCK_TOPIC, '{"database":""}').otherwise(F.col("value"))
+    wanted = records.where(F.col("topic").isin([*topics, CLOCK_TOPIC])).withColumn("value", value)
     return (
-        records.where(F.col("topic").isin([*topics, CLOCK_TOPIC]))
+        keyed_messages(wanted)
+        .select("topic", "database", "broker_ts")
         .writeStream.foreachBatch(kept_while(handle))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{COUNT_WINDOW_SECONDS} seconds"}))
