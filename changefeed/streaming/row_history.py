@@ -59,10 +59,13 @@ def start_row_history(records: DataFrame, out_dir: str, checkpoint_dir: str, *,
     """Start the job over a stream of broker records, also with redelivered copies."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored_history(batch.sparkSession, out_dir, parts).merge(row_changes(batch), batch_id, numbered_versions)
+        stored_history(batch.sparkSession, out_dir, parts).merge(batch, batch_id, numbered_versions)
 
+    # The batch is kept in memory, so it holds changes without the records' text, dealt evenly however large the files are.
     return (
-        records.writeStream.foreachBatch(kept_while(handle))
+        row_changes(records)
+        .repartition(*_KEYS)
+        .writeStream.foreachBatch(kept_while(handle))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"}))
         .start()
