@@ -2,8 +2,8 @@
 
 Every word that the corpus holds often enough is a unit with vectors of its own; hashing deals the others to
 buckets, which are units too. The model predicts the next unit from the two before it: first its class,
-then the unit within the class, so that a place costs about the root of the vocabulary. Counts over the
-whole corpus share a bucket's probability among its words, with a part for words never seen. All
+then its group within the class, then the unit within the group, so that a place costs about three times the
+cube root of the vocabulary. Counts over the whole corpus share a bucket's probability among its words, with a part for words never seen. All
 probabilities of a place sum to one.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -36,8 +37,11 @@ RATE = 0.1
 #: smaller corpus several times, but not more than `PASSES` times.
 SHARE = 1 << 22
 PASSES = 8
-#: Weights are averaged in steps of this size, so that their sums are exact in any order.
-STEP = 2.0**-20
+#: How a task's model differs from the one it began with: `change` times 2 to the `power` for a row of weights.
+#: That is half the size of the weights, and sums of such numbers are exact in any order.
+CHANGE = np.dtype([("row", "<i4"), ("power", "i1"), ("change", "<i2", WIDTH + 1)])
+#: Rows of weights that travel together.
+BLOCK = 1 << 12
 #: The end of a text in the tables of counts.
 END_WORD = np.uint64(0)
 SLICE_BYTES = 1 << 22
@@ -45,18 +49,20 @@ SLICE_BYTES = 1 << 22
 
 @dataclass
 class Model:
-    """Units by falling frequency, in classes of neighbours, and the weights that predict them.
+    """Units by falling frequency, in groups of neighbours and classes of groups, and the weights that predict them.
 
     words: sorted hashes of the words with units of their own. unit: the unit of each, then of each bucket.
-    shares: each unit's part of all tokens. starts: the first unit of each class, and the number of units.
+    shares: each unit's part of all tokens. groups: the first unit of each group, and the number of units.
+    classes: the first group of each class, and the number of groups.
     weights: a row for each unit, and for the place before the text, as the last word but one; the same as the
-    last word; a row for each unit as prediction; and one for each class. A prediction's last weight is its bias.
+    last word; a row for each unit as prediction; one for each group; and one for each class. A prediction's last weight is its bias.
     """
 
     words: np.ndarray
     unit: np.ndarray
     shares: np.ndarray
-    starts: np.ndarray
+    groups: np.ndarray
+    classes: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -67,14 +73,28 @@ class Model:
         unit = np.empty(len(order), np.int64)
         unit[order] = np.arange(len(order))
         shares = found[order] / found.sum()
-        reach = np.cumsum(np.sqrt(shares))
-        starts = np.unique((reach / reach[-1] * (math.isqrt(len(order)) // 2)).astype(np.int64), return_index=True)[1]
-        weights = np.zeros((3 * len(order) + 2 + len(starts), WIDTH + 1), np.float32)
-        weights[: 2 * len(order) + 2, :WIDTH] = np.random.default_rng(0).normal(0, 0.1, (2 * len(order) + 2, WIDTH))
-        weights[2 * len(order) + 2 :, WIDTH] = np.log(np.concatenate([shares, np.add.reduceat(shares, starts)]))
-        return cls(words, unit, shares, np.append(starts, len(order)), weights)
+        # With these sizes, the three choices cost least on average.
+        groups = np.unique(np.cumsum(shares ** (1 / 3)).astype(np.int64), return_index=True)[1]
+        classes = np.unique(np.cumsum(shares ** (2 / 3))[groups].astype(np.int64), return_index=True)[1]
+        model = cls(words, unit, shares, np.append(groups, len(order)), np.append(classes, len(groups)), np.empty(0))
+        biases = np.log(np.concatenate(model.levels()))
+        model.weights = np.zeros((2 * len(order) + 2 + len(biases), WIDTH + 1), np.float32)
+        model.weights[: 2 * len(order) + 2, :WIDTH] = np.random.default_rng(0).normal(0, 0.1, (2 * len(order) + 2, WIDTH))
+        model.weights[2 * len(order) + 2 :, WIDTH] = biases
+        return model
+
+    def levels(self) -> list[np.ndarray]:
+        """The parts that units, groups and classes have of all tokens."""
+        groups = np.add.reduceat(self.shares, self.groups[:-1])
+        return [self.shares, groups, np.add.reduceat(groups, self.classes[:-1])]
+
+    def paths(self, units: np.ndarray) -> list[np.ndarray]:
+        """The units, their groups and their classes."""
+        groups, classes = (np.repeat(np.arange(len(x) - 1), np.diff(x)) for x in (self.groups, self.classes))
+        return [units, groups[units], classes[groups[units]]]
 
     def units(self, tokens: np.ndarray) -> np.ndarray:
+        """The unit of each word, or of its bucket."""
         at = len(self.words) + (tokens % np.uint64(BUCKETS)).astype(np.int64)
         if len(self.words):
             near = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
@@ -89,55 +109,76 @@ class Model:
         return np.stack([two, one + size + 1])
 
     def guesses(self, before: np.ndarray) -> np.ndarray:
-        found = self.weights[before[0]] + self.weights[before[1]]
+        found = self.weights.take(before[0], 0)
+        found += self.weights.take(before[1], 0)
         found[:, WIDTH] = 1
         return found
 
     def learn(self, units: np.ndarray, bounds: np.ndarray, speeds: np.ndarray, random: np.random.Generator) -> None:
-        """Noise-contrastive estimation: tell each unit, and its class, from `NOISE` others drawn by frequency.
+        """Noise-contrastive estimation: tell each unit, its group and its class from `NOISE` others drawn by frequency.
 
         speeds: for each weight, the sum of its squared slopes so far.
         """
-        first, size = 2 * len(self.shares) + 2, len(self.shares)
-        classes = np.add.reduceat(self.shares, self.starts[:-1])
-        levels = [(first, self.shares, np.cumsum(self.shares)), (first + size, classes, np.cumsum(classes))]
-        before, order = self.before(units, bounds), random.permutation(len(units))
-        for batch in np.array_split(order, len(order) // BATCH + 1):
+        shares, paths = self.levels(), self.paths(units)
+        starts = 2 * len(self.shares) + 2 + np.cumsum([0, *(len(x) for x in shares[:-1])])
+        before, columns = self.before(units, bounds), np.arange(WIDTH + 1)
+        batches = np.array_split(random.permutation(len(units)), len(units) // BATCH + 1)
+        drawn = [np.minimum(np.searchsorted(np.cumsum(x), random.random((len(batches), NOISE)), "right"), len(x) - 1) for x in shares]
+        levels = [*zip(starts, (np.log(NOISE * x).astype(np.float32) for x in shares), paths, drawn, strict=True)]
+        last = np.empty(len(self.weights), np.int64)
+        for k, batch in enumerate(batches):
             past, guess = before[:, batch], self.guesses(before[:, batch])
             back, rows, slopes = np.zeros_like(guess), [*past], []
-            for (start, shares, up_to), true in zip(levels, (units[batch], self._classes(units[batch])), strict=True):
-                drawn = np.minimum(np.searchsorted(up_to, random.random(NOISE), "right"), len(shares) - 1)
-                target, noise = self.weights[start + true], self.weights[start + drawn]
-                real = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, target) - np.log(NOISE * shares[true]).astype(np.float32)))
-                false = -1 / (1 + np.exp(np.log(NOISE * shares[drawn]).astype(np.float32) - guess @ noise.T))
-                back += real[:, None] * target + false @ noise
-                rows += [start + true, start + drawn]
-                slopes += [real[:, None] * guess, false.T @ guess]
+            for start, odds, path, draws in levels:
+                true, (other, times) = path[batch], np.unique(draws[k], return_counts=True)
+                target, noise = self.weights.take(start + true, 0), self.weights.take(start + other, 0)
+                real = _doubt(np.einsum("ij,ij->i", guess, target) - odds[true])
+                # The same for noise, with the odds as part of the bias, less sign and half of `times`.
+                halves, weight = noise / -2, times[:, None].astype(np.float32) / 2
+                halves[:, WIDTH] += odds[other] / 2
+                false = guess @ halves.T
+                np.tanh(false, out=false)
+                false -= 1
+                target *= real[:, None]
+                back += target
+                back += false @ (noise * weight)
+                rows += [start + true, start + other]
+                slopes += [real[:, None] * guess, false.T @ guess * weight]
             back[:, WIDTH] = 0
             row, slope = np.concatenate(rows), np.concatenate([back, back, *slopes])
-            by_row = np.argsort(row, kind="stable")
-            begins = np.flatnonzero(np.diff(row[by_row], prepend=-1))
-            row, slope = row[by_row[begins]], np.add.reduceat(slope[by_row], begins)
-            speed = speeds[row] + slope**2
+            # Each row of weights moves once, by the sum of its slopes.
+            last[row] = places = np.arange(len(row))
+            kept = last[row] == places
+            at = (np.cumsum(kept) - 1)[last[row]]
+            more, row, once = np.flatnonzero(~kept), row[kept], slope[kept]
+            cells = (at[more, None] * (WIDTH + 1) + columns).ravel()
+            slope = once + np.bincount(cells, slope.take(more, 0).ravel(), once.size).reshape(once.shape).astype(np.float32)
+            speed = speeds.take(row, 0) + slope**2
             speeds[row] = speed
-            self.weights[row] += RATE * slope / np.sqrt(speed + 1)
-
-    def _classes(self, units: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.starts, units, "right") - 1
+            self.weights[row] = self.weights.take(row, 0) + RATE * slope / np.sqrt(speed + 1)
 
     def log_probabilities(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """log10 of each unit's probability after the two before it."""
-        guess, classes = self.guesses(self.before(units, bounds)), self._classes(units)
+        guess, (_, groups, classes) = self.guesses(self.before(units, bounds)), self.paths(units)
         first = 2 * len(self.shares) + 2
-        logs = _log_shares(guess, self.weights[first + len(self.shares) :], classes)
-        order = np.argsort(classes, kind="stable")
-        for places in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
-            if len(places):
-                start, end = self.starts[classes[places[0]] :][:2]
-                logs[places] += _log_shares(guess[places], self.weights[first + start : first + end], units[places] - start)
+        logs = _log_shares(guess, self.weights[1 - len(self.classes) :], classes)
+        order = np.argsort(groups, kind="stable")  # by class too, as classes are runs of groups
+        guess, units, groups, classes = guess.take(order, 0), units[order], groups[order], classes[order]
+        for start, starts, true, within in ((first, self.groups, units, groups), (first + len(self.shares), self.classes, groups, classes)):
+            found = np.zeros(len(order))
+            for begin, end in pairwise([0, *(np.flatnonzero(np.diff(within)) + 1), len(order)]):
+                if begin < end:
+                    low, high = starts[within[begin] :][:2]
+                    found[begin:end] = _log_shares(guess[begin:end], self.weights[start + low : start + high], true[begin:end] - low)
+            logs[order] += found
         return logs / math.log(10)
 
 
+def _doubt(scores: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(score)), which can't overflow in this form."""
+    return 0.5 - 0.5 * np.tanh(0.5 * scores)
+
+
 def _log_shares(guess: np.ndarray, targets: np.ndarray, true: np.ndarray) -> np.ndarray:
     """Logarithm of the `true` target's part in the exponentials of all targets' scores."""
     logs = np.zeros(len(guess))
@@ -180,25 +221,51 @@ def _train(docs: DataFrame, model: Model, total: int) -> Model:
                 tokens, ends = _tokens(data, bounds)
                 own.learn(own.units(tokens), ends, speeds, random)
         learned = np.flatnonzero(speeds.any(1))
-        for rows in np.array_split(learned, len(learned) // 10_000 + 1):
-            weights = pa.array((np.round(own.weights[rows] / STEP) * STEP).ravel())
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.FixedSizeListArray.from_arrays(weights, WIDTH + 1).cast(pa.list_(pa.float32()))], ["row", "weights"])
+        changes = _packed(learned, own.weights[learned] - model.weights[learned])
+        for block in np.split(changes, np.flatnonzero(np.diff(learned // BLOCK)) + 1):
+            if len(block):
+                yield pa.RecordBatch.from_arrays([pa.array(block["row"][:1] // BLOCK), pa.array([block.tobytes()], pa.binary())], ["block", "changes"])
 
-    dealt = docs.withColumn("place", F.xxhash64("id", "text"))
+    place = F.xxhash64("id", "text")
+    dealt = docs.select("text", place.alias("place"), F.pmod(place, F.lit(shares)).cast("int").alias("share"))
     ends = [shares]
     while ends[0] > 1:
         ends.insert(0, ends[0] // 4)
     for begin, end in pairwise([0, *(e for e in ends if e)]):
-        texts = dealt.filter(F.pmod("place", F.lit(shares)).between(begin, end - 1)).repartition(end - begin, "place")
-        learned = texts.sortWithinPartitions("place").select("text").mapInArrow(learn, "row bigint, weights array<float>")
-        # Dealt before they are summed, as sums take twice the room and a task has each row once.
-        means = learned.repartition("row").groupBy("row").agg(*(F.avg(F.col("weights")[k]).cast("float").alias(str(k)) for k in range(WIDTH + 1))).toArrow()
+        # A partition for each share, whatever the session's settings, as each sends a whole model.
+        texts = dealt.filter(F.col("share").between(begin, end - 1)).repartitionById(end - begin, F.col("share") - begin)
+        learned = texts.sortWithinPartitions("place").select("text").mapInArrow(learn, "block int, changes binary")
+        means = learned.repartition("block").mapInArrow(partial(_means, len(model.weights)), "rows array<bigint>, changes array<float>").toArrow()
         weights = model.weights.copy()
-        weights[np.asarray(means["row"])] = np.stack([np.asarray(means[str(k)]) for k in range(WIDTH + 1)], 1)
+        weights[_flat(means["rows"])] += _flat(means["changes"]).reshape(-1, WIDTH + 1)
         model = replace(model, weights=weights)
     return model
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(lists.combine_chunks().flatten())
+
+
+def _packed(rows: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    found = np.empty(len(rows), CHANGE)
+    found["row"], found["power"] = rows, np.frexp(np.abs(changes).max(1, initial=2.0**-100))[1] - 14
+    found["change"] = np.rint(np.ldexp(changes, -found["power"][:, None].astype(np.int32)))
+    return found
+
+
+def _means(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of each row of weights, of `size`, among the tasks that changed it."""
+    sums, times = np.zeros((size, WIDTH + 1)), np.zeros(size)
+    for batch in batches:
+        for block in batch.column("changes"):
+            found = np.frombuffer(block.as_buffer(), CHANGE)
+            sums[found["row"]] += np.ldexp(found["change"].astype(float), found["power"][:, None].astype(np.int32))
+            times[found["row"]] += 1
+    rows = np.flatnonzero(times)
+    means = (sums[rows] / times[rows, None]).astype(np.float32)
+    yield pa.RecordBatch.from_arrays([tx.lists(rows, np.array([0, len(rows)])), tx.lists(means.ravel(), np.array([0, means.size]))], ["rows", "changes"])
+
+
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts by a model of those for which `learns` holds.
 
@@ -248,16 +315,18 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
 def _score(docs: DataFrame, model: Model, words: np.ndarray, numbers: np.ndarray, shared: np.ndarray, unseen: float) -> DataFrame:
     """Sums over each text's tokens, complete but for the counts of its `rare` words."""
     table, counts = np.append(words, np.uint64(2**64 - 1)), np.append(numbers, 0)
+    units, buckets = model.units(table), model.unit[len(model.words) :]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, bounds in tx.slices(batch.column("text")):
+            for row, data, bounds in tx.slices(batch.column("text"), SLICE_BYTES // 2):
                 tokens, ends = _tokens(data, bounds)
-                at = np.searchsorted(table, tokens)
-                count = np.where(table[at] == tokens, counts[at], 0)
+                at, bucket = np.searchsorted(table, tokens), (tokens % np.uint64(BUCKETS)).astype(np.int64)
+                found = table[at] == tokens
+                count = np.where(found, counts[at], 0)
                 known, bucketed = count > 0, count < OWN
-                logs = model.log_probabilities(model.units(tokens), ends)
-                in_bucket = np.maximum(shared[(tokens % np.uint64(BUCKETS)).astype(np.int64)], 1)
+                logs = model.log_probabilities(np.where(found, units[at], buckets[bucket]), ends)
+                in_bucket = np.maximum(shared[bucket], 1)
                 logs += np.where(bucketed & known, np.log10(np.maximum(count, 1) * (1 - unseen) / in_bucket), 0)
                 sums = [np.add.reduceat(x, ends[:-1]) for x in (known.astype(np.int64), np.log10(count + 1.0), logs)]
                 rare = np.append(0, np.cumsum(~known))[ends]

@@ -7,12 +7,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from rows import ODD, prose, table, words
 
 from changefeed.llm.language_id import identify_languages, learn_languages, rows_in_a_language
-from changefeed.llm.language_model import BUCKETS, Model, score_texts
+from changefeed.llm.language_model import BUCKETS, WIDTH, Model, _means, _packed, score_texts
 from changefeed.llm.pieces import Vocabulary, decode_pieces, encode_pieces, n_best
 from changefeed.llm.quality import text_quality
 from changefeed.llm.sharding import balanced_shards
@@ -120,6 +121,26 @@ def test_probabilities_of_a_place_sum_to_one():
         assert abs((10 ** logs[len(start) :: len(start) + 1]).sum() - 1) < 1e-4
 
 
+def test_a_place_costs_few_units_of_a_large_vocabulary():
+    model = Model.start(np.arange(1, 100_001, dtype=np.uint64), 1_000_000 // np.arange(1, 100_001), np.zeros(BUCKETS, np.int64))
+    shares, groups, classes = model.levels()
+    assert len(classes) + np.diff(model.classes) @ classes + np.diff(model.groups) @ groups < 3 * len(shares) ** (1 / 3)
+
+
+def test_models_travel_at_half_their_size_and_give_their_mean():
+    changes = np.random.default_rng(5).normal(0, 0.3, (2, 1000, WIDTH + 1)).astype(np.float32)
+    changes[:, 0] = 0
+    rows = [np.arange(1000), np.arange(500, 1500)]
+    sent = [_packed(row, change).tobytes() for row, change in zip(rows, changes, strict=True)]
+    assert sum(map(len, sent)) < 0.6 * changes.nbytes
+    batches = [pa.RecordBatch.from_pydict({"changes": [data]}) for data in sent]
+    found, again = (next(_means(1500, iter(x))) for x in (batches, batches[::-1]))
+    assert found.equals(again)
+    want = np.concatenate([changes[0][:500], (changes[0][500:] + changes[1][:500]) / 2, changes[1][500:]])
+    assert found["rows"][0].as_py() == [*range(1500)]
+    assert np.abs(np.array(found["changes"][0].as_py()).reshape(want.shape) - want).max() < 1e-4
+
+
 def test_pieces_round_trip_and_order(spark):
     vocabulary = Vocabulary.load()
     rows = [(1, " two  spaces\n\tand été 漢字 "), (2, "word " * 50), *ODD]
